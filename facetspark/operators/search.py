@@ -404,6 +404,13 @@ def facet_entries(search_table: DataFrame, spec: FilterSpec, keep: tuple[str, ..
     c = filter_condition(FilterSpec(collection=spec.collection)) if spec.collection is not None else F.lit(True)
     k = filter_condition(FilterSpec(categories=spec.categories)) if spec.categories is not None else F.lit(True)
     rows = search_table.where(base).select("id", c.alias("_c"), k.alias("_k"), "terms")
+    return explode_facets(rows, keep=keep)
+
+
+def explode_facets(rows: DataFrame, group: list[str] | None = None,
+                   keep: tuple[str, ...] = ("attributes", "collections", "categories")) -> DataFrame:
+    """Facet options of rows that carry ``id``, ``terms`` and the flags ``_c`` and ``_k``."""
+    g = list(group or [])
     attr_types = F.array(*[F.lit(t) for t in ATTRIBUTE_TYPES])
     entry = StructType(
         [StructField("facet", StringType()), StructField("key", StringType()), StructField("name", StringType())]
@@ -424,7 +431,7 @@ def facet_entries(search_table: DataFrame, spec: FilterSpec, keep: tuple[str, ..
         return F.array(first.cast(entry), second.cast(entry))
 
     entries = F.filter(F.flatten(F.transform("terms", per_term)), lambda e: e.isNotNull())
-    return rows.select("id", F.explode(entries).alias("e")).select("id", "e.facet", "e.key", "e.name")
+    return rows.select(*g, "id", F.explode(entries).alias("e")).select(*g, "id", "e.facet", "e.key", "e.name")
 
 
 def count_facets(entries: DataFrame, group: list[str] | None = None) -> DataFrame:

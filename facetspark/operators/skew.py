@@ -43,3 +43,18 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
     cold_rows = big.join(hot, key, "left_anti")
     hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
     return join(hot_rows, hot_lookup).unionByName(join(cold_rows, lookup))
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: str,
+                how: str = "inner", salts: int = 16) -> DataFrame:
+    """Join where one value of ``on`` may carry a large share of ``big``.
+
+    Rows of ``big`` get a salt from the hash of ``spread_by`` (a column that
+    varies within a key, such as a row id), and ``small`` is repeated once per
+    salt, so each key's rows spread over ``salts`` tasks. ``how`` is 'inner'
+    or 'left'.
+    """
+    salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))
+    b = big.withColumn("_salt", salt.cast("int"))
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return b.join(s, on + ["_salt"], how).drop("_salt")
