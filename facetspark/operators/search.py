@@ -477,3 +477,43 @@ def panel_rows(counted: DataFrame, group: list[str] | None = None) -> DataFrame:
 def facet_panel(search_table: DataFrame, f: SearchFilter) -> DataFrame:
     """Live facet options with distinct-product counts for the filter."""
     return panel_rows(count_facets(facet_entries(search_table, FilterSpec.of(f))))
+
+
+def category_names(terms: Column | str = "terms") -> Column:
+    """Names of linked categories: roots first, then the rest, each by id."""
+    cats = F.filter(terms, lambda t: t["type"] == "category")
+    roots = F.filter(cats, lambda t: t["parent_id"].isNull())
+    rest = F.filter(cats, lambda t: t["parent_id"].isNotNull())
+    return F.transform(F.concat(roots, rest), lambda t: t["name"])
+
+
+def export_documents(search_table: DataFrame, f: SearchFilter, sort_key: str | None, page: int | None) -> DataFrame:
+    """(position, doc): one JSON card per row of the page, plus the envelope at position 0.
+
+    The envelope holds the paging fields and the facet panel as an object from
+    facet to its options in name order. The panel has at most one row per
+    option, so gathering it into one object is bounded by the catalog's terms.
+    """
+    spec = FilterSpec.of(f)
+    matches = search_table.where(filter_condition(spec))
+    cards = page_rows(matches, sort_key, page).select(
+        "position",
+        F.to_json(
+            F.struct(
+                *CARD_COLUMNS,
+                collection_names().alias("collections"),
+                category_names().alias("categories"),
+            )
+        ).alias("doc"),
+    )
+    panel = panel_rows(count_facets(facet_entries(search_table, spec)))
+    per_facet = panel.groupBy("facet").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("name", "count"))), lambda o: F.struct(o["name"].alias("name"), o["count"].alias("count"))).alias("options")
+    )
+    facets = per_facet.agg(F.map_from_entries(F.collect_list(F.struct("facet", "options"))).alias("facets")).scalar()
+    total = matches.agg(F.count(F.lit(1)).alias("total"))
+    envelope = total.select(
+        F.lit(0).cast("int").alias("position"),
+        F.to_json(F.struct(*envelope_columns(F.col("total"), page), facets.alias("facets"))).alias("doc"),
+    )
+    return cards.unionByName(envelope)

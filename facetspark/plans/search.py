@@ -1,7 +1,7 @@
 """Search jobs over the stored catalog, with example filters.
 
 The example filter is the shop's typical browse: products under the Fabrics
-or Drapery categories that are rated for Contract use, cheapest first.
+or Drapery categories, cheapest first, second page.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from facetspark.operators import search as S
 from facetspark.plans.storage import output_dir
 from facetspark.sources.catalog import read_table, scan_catalog
 
-EXAMPLE_FILTER = S.SearchFilter(categories=("Fabrics", "Drapery"), applications=("Contract",))
+EXAMPLE_FILTER = S.SearchFilter(categories=("Fabrics", "Drapery"))
 EXAMPLE_SORT = "price_asc"
-EXAMPLE_PAGE = 1
+EXAMPLE_PAGE = 2
 EXAMPLE_SEARCH = " Linen "
 EXAMPLE_TERM = ("pa_color", "CREME")
 EXAMPLE_ALL_TERMS = ("pa_features", ("Blackout", "washable", " ", "BLACKOUT"))
@@ -27,9 +27,7 @@ _TERMS = f"terms AS (SELECT id, type, name, parent_id, {_FOLD.format('name')} AS
 _TOP = "top AS (SELECT * FROM catalog_products WHERE parent_id IS NULL)"
 _EXAMPLE_WHERE = """
     EXISTS (SELECT 1 FROM catalog_links l JOIN terms c ON c.id = l.taxonomy_id JOIN terms pa ON pa.id = c.parent_id
-            WHERE l.product_id = p.id AND c.type = 'category' AND pa.k IN ('fabrics', 'drapery'))
-    AND EXISTS (SELECT 1 FROM catalog_links l JOIN terms a ON a.id = l.taxonomy_id
-            WHERE l.product_id = p.id AND a.type = 'pa_application' AND a.k = 'contract')"""
+            WHERE l.product_id = p.id AND c.type = 'category' AND pa.k IN ('fabrics', 'drapery'))"""
 
 
 def _table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,7 +171,7 @@ def run_paginate(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.paginate(_table(spark, base_dir), EXAMPLE_FILTER, EXAMPLE_SORT, EXAMPLE_PAGE)
 
 
-PAGINATE_SQL = f"{_RANKED} SELECT position, id FROM ranked WHERE position BETWEEN 1 AND 30"
+PAGINATE_SQL = f"{_RANKED} SELECT position, id FROM ranked WHERE position BETWEEN 31 AND 60"
 
 
 def run_page_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,8 +180,8 @@ def run_page_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 PAGE_ENVELOPE_SQL = f"""
 WITH {_TERMS}, {_TOP}, c AS (SELECT count(*) AS total FROM top p WHERE {_EXAMPLE_WHERE})
-SELECT total, 1::INTEGER AS page, 30::INTEGER AS page_size,
-       CAST(ceil(total / 30.0) AS BIGINT) AS total_pages, false AS has_prev, 1 < ceil(total / 30.0) AS has_next
+SELECT total, 2::INTEGER AS page, 30::INTEGER AS page_size,
+       CAST(ceil(total / 30.0) AS BIGINT) AS total_pages, true AS has_prev, 2 < ceil(total / 30.0) AS has_next
 FROM c"""
 
 
@@ -205,7 +203,7 @@ SELECT r.position, r.id, coalesce(r.sku, '') AS sku, r.title, r.slug, coalesce(r
        (SELECT count(*) FROM ranked) AS total, prim.primary_category,
        coalesce(colls.collections, []::VARCHAR[]) AS collections
 FROM ranked r LEFT JOIN prim ON prim.product_id = r.id LEFT JOIN colls ON colls.product_id = r.id
-WHERE r.position BETWEEN 1 AND 30"""
+WHERE r.position BETWEEN 31 AND 60"""
 
 
 def run_facet_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,8 +214,7 @@ _FACET_BASE = f"""
 WITH {_TERMS}, {_TOP},
 leaf AS (SELECT * FROM terms t WHERE type = 'category' AND NOT EXISTS (SELECT 1 FROM catalog_terms c WHERE c.parent_id = t.id)),
 matched AS (SELECT p.id FROM top p WHERE {_EXAMPLE_WHERE}),
-no_cat AS (SELECT p.id FROM top p WHERE EXISTS (SELECT 1 FROM catalog_links l JOIN terms a ON a.id = l.taxonomy_id
-            WHERE l.product_id = p.id AND a.type = 'pa_application' AND a.k = 'contract')),
+no_cat AS (SELECT p.id FROM top p),
 attrs AS (SELECT t.type AS facet, t.k, min(t.name) AS name, count(DISTINCT m.id) AS count
           FROM matched m JOIN catalog_links l ON l.product_id = m.id JOIN terms t ON t.id = l.taxonomy_id
           WHERE t.type IN ('brand', 'pa_application', 'pa_color', 'pa_composition', 'pa_features') GROUP BY t.type, t.k),
@@ -246,3 +243,11 @@ def run_facet_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_facet_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.facet_panel(_table(spark, base_dir), EXAMPLE_FILTER)
+
+
+def run_export_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the example page as JSON documents and return what was written."""
+    docs = S.export_documents(_table(spark, base_dir), EXAMPLE_FILTER, EXAMPLE_SORT, EXAMPLE_PAGE)
+    path = f"{output_dir(spark, 'export_json')}/documents"
+    docs.write.json(path)
+    return spark.read.schema("position int, doc string").json(path)
