@@ -50,10 +50,21 @@ def clean_text(s: str | None) -> str | None:
 
 
 def _map_distinct(s: pd.Series, fn) -> pd.Series:
-    """Apply ``fn`` once per distinct non-null value of the batch."""
-    values = s.dropna().unique()
-    mapping = {v: fn(v) for v in values}
-    return s.map(mapping)
+    """Apply ``fn`` once per distinct non-null value of the batch.
+
+    The result is a plain object Series whatever the input's dtype, so Arrow
+    can always convert it back.
+    """
+    memo: dict = {}
+    out = []
+    for v in s.tolist():
+        if v is None or (isinstance(v, float) and v != v):
+            out.append(None)
+            continue
+        if v not in memo:
+            memo[v] = fn(v)
+        out.append(memo[v])
+    return pd.Series(out, index=s.index, dtype=object)
 
 
 @pandas_udf(StringType())
