@@ -1,7 +1,7 @@
 """Search jobs over the stored catalog, with example filters.
 
 The example filter is the shop's typical browse: products under the Fabrics
-or Drapery categories, cheapest first, second page.
+or Drapery categories, cheapest first, first page.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from facetspark.sources.catalog import read_table, scan_catalog
 
 EXAMPLE_FILTER = S.SearchFilter(categories=("Fabrics", "Drapery"))
 EXAMPLE_SORT = "price_asc"
-EXAMPLE_PAGE = 2
+EXAMPLE_PAGE = 1
 EXAMPLE_SEARCH = " Linen "
 EXAMPLE_TERM = ("pa_color", "CREME")
 EXAMPLE_ALL_TERMS = ("pa_features", ("Blackout", "washable", " ", "BLACKOUT"))
@@ -171,7 +171,7 @@ def run_paginate(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.paginate(_table(spark, base_dir), EXAMPLE_FILTER, EXAMPLE_SORT, EXAMPLE_PAGE)
 
 
-PAGINATE_SQL = f"{_RANKED} SELECT position, id FROM ranked WHERE position BETWEEN 31 AND 60"
+PAGINATE_SQL = f"{_RANKED} SELECT position, id FROM ranked WHERE position BETWEEN 1 AND 30"
 
 
 def run_page_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,8 +180,8 @@ def run_page_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 PAGE_ENVELOPE_SQL = f"""
 WITH {_TERMS}, {_TOP}, c AS (SELECT count(*) AS total FROM top p WHERE {_EXAMPLE_WHERE})
-SELECT total, 2::INTEGER AS page, 30::INTEGER AS page_size,
-       CAST(ceil(total / 30.0) AS BIGINT) AS total_pages, true AS has_prev, 2 < ceil(total / 30.0) AS has_next
+SELECT total, 1::INTEGER AS page, 30::INTEGER AS page_size,
+       CAST(ceil(total / 30.0) AS BIGINT) AS total_pages, false AS has_prev, 1 < ceil(total / 30.0) AS has_next
 FROM c"""
 
 
@@ -203,7 +203,7 @@ SELECT r.position, r.id, coalesce(r.sku, '') AS sku, r.title, r.slug, coalesce(r
        (SELECT count(*) FROM ranked) AS total, prim.primary_category,
        coalesce(colls.collections, []::VARCHAR[]) AS collections
 FROM ranked r LEFT JOIN prim ON prim.product_id = r.id LEFT JOIN colls ON colls.product_id = r.id
-WHERE r.position BETWEEN 31 AND 60"""
+WHERE r.position BETWEEN 1 AND 30"""
 
 
 def run_facet_attributes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,15 +12,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
     When the session names none (a local run), a new folder is made and set as
-    the checkpoint dir, so later ``checkpoint()`` calls land there too.
+    the context's checkpoint dir, so later ``checkpoint()`` calls land there
+    too and later calls of this function find it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="facetspark-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="facetspark-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
