@@ -2,10 +2,12 @@
 
 A shuffle join sends all rows of one key to one task. When a key holds a
 third of a large table, that task holds a third of the data. ``lookup_join``
-finds such hot keys with a count over the key column alone, joins their rows
-against a broadcast copy of the matching lookup rows (bounded: at most
-``1/share`` keys, and the lookup side is unique on its key), and sends only
-the remaining rows through an ordinary shuffle join.
+finds such hot keys with a count over the key column alone (fewer than
+``1/share`` of them exist, so the short list is read on the driver), joins
+their rows against a broadcast copy of the matching lookup rows (bounded,
+since the lookup side is unique on its key), and sends only the remaining
+rows through an ordinary shuffle join. ``salted_join`` instead spreads every
+key of the large side over several tasks by repeating the small side.
 """
 
 from __future__ import annotations
@@ -14,22 +16,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys holding more than ``share`` of the rows; there are fewer than 1/share."""
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Values of ``key`` holding more than ``share`` of the rows.
+
+    Fewer than ``1/share`` values can pass, so the result is a short list; it
+    is read with a count over the key column alone.
+    """
+    total = df.select(key).count()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("_n") > total * F.lit(share)).select(key)
+    cap = int(1 / share) + 1
+    return [r[0] for r in counts.where(F.col("_n") > F.lit(total * share)).limit(cap).collect()]
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                 condition=None, share: float = 0.01) -> DataFrame:
     """``big`` joined to ``lookup`` (unique on ``key``) on key equality plus ``condition``.
 
-    ``condition(b, l)`` may add a predicate over the two sides (given as
-    aliased DataFrames). ``how`` is 'left' or 'inner'. Output: big's columns,
-    then lookup's columns other than the key.
+    ``condition(col, b, l)`` may add a predicate over the two sides, given the
+    aliases of big (b) and lookup (l). ``how`` is 'left' or 'inner'. Output:
+    big's columns, then lookup's columns other than the key. Rows of hot keys
+    join a broadcast copy of their lookup rows (at most ``1/share`` rows);
+    the rest go through an ordinary shuffle join.
     """
-    hot = F.broadcast(hot_keys(big, key, share))
     extra = [c for c in lookup.columns if c != key]
 
     def join(b: DataFrame, lk: DataFrame) -> DataFrame:
@@ -39,10 +47,12 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
             cond = cond & condition(F.col, "_b", "_l")
         return b2.join(l2, cond, how).select("_b.*", *[F.col(f"_l.{c}").alias(c) for c in extra])
 
-    hot_rows = big.join(hot, key, "left_semi")
-    cold_rows = big.join(hot, key, "left_anti")
-    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
-    return join(hot_rows, hot_lookup).unionByName(join(cold_rows, lookup))
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return join(big, lookup)
+    is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
+    hot_part = join(big.where(is_hot), F.broadcast(lookup.where(is_hot)))
+    return hot_part.unionByName(join(big.where(~is_hot), lookup.where(~is_hot)))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: str,
