@@ -9,47 +9,67 @@ from facetspark.functions import fold
 from facetspark.sources.pages import array_field, is_object, raw_products, string_field
 
 
+def _field_keys(product: Column) -> Column:
+    return F.array_distinct(F.map_keys(F.try_variant_get(product, "$", "map<string,variant>")))
+
+
+def _attribute_labels(product: Column) -> Column:
+    attrs = F.filter(array_field(product, "$.attributes"), is_object)
+    return F.transform(
+        attrs, lambda a: F.concat(string_field(a, "$.name"), F.lit(" ("), string_field(a, "$.slug"), F.lit(")"))
+    )
+
+
+def _meta_keys(product: Column) -> Column:
+    entries = F.filter(
+        array_field(product, "$.meta_data"),
+        lambda m: is_object(m) & (F.schema_of_variant(F.variant_get(m, "$.key", "variant")) == "STRING"),
+    )
+    return F.transform(entries, lambda m: F.variant_get(m, "$.key", "string"))
+
+
 def profile_fields(pages: DataFrame) -> DataFrame:
     """(key, count): raw products carrying each top-level key, null values included."""
-    keys = raw_products(pages).select(
-        F.explode(F.array_distinct(F.map_keys(F.try_variant_get("product", "$", "map<string,variant>")))).alias("key")
-    )
+    keys = raw_products(pages).select(F.explode(_field_keys(F.col("product"))).alias("key"))
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def profile_attributes(pages: DataFrame) -> DataFrame:
     """(label, count): occurrences of 'name (slug)' over the raw products' attributes."""
-    attrs = raw_products(pages).select(F.explode(array_field(F.col("product"), "$.attributes")).alias("a"))
-    labels = attrs.where(is_object(F.col("a"))).select(
-        F.concat(string_field(F.col("a"), "$.name"), F.lit(" ("), string_field(F.col("a"), "$.slug"), F.lit(")")).alias("label")
-    )
+    labels = raw_products(pages).select(F.explode(_attribute_labels(F.col("product"))).alias("label"))
     return labels.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
 
 
 def profile_meta_keys(pages: DataFrame) -> DataFrame:
     """(meta_key, count): occurrences of every custom-field key, before any filtering."""
-    entries = raw_products(pages).select(F.explode(array_field(F.col("product"), "$.meta_data")).alias("m"))
-    keyed = entries.where(is_object(F.col("m")) & (F.schema_of_variant(F.variant_get("m", "$.key", "variant")) == "STRING"))
-    return keyed.groupBy(F.variant_get("m", "$.key", "string").alias("meta_key")).agg(F.count(F.lit(1)).alias("count"))
+    keys = raw_products(pages).select(F.explode(_meta_keys(F.col("product"))).alias("meta_key"))
+    return keys.groupBy("meta_key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def profile_feed(pages: DataFrame) -> DataFrame:
-    """(section, label, count, rank): the three profiles in one report, ranked by label."""
+    """(section, label, count, rank): the three profiles in one report, ranked by label.
+
+    Page bodies are parsed once; each product yields its labels of all three
+    sections, which one grouped count then totals.
+    """
     from pyspark.sql import Window
 
+    p = F.col("product")
+    tagged = F.concat(
+        F.transform(_field_keys(p), lambda k: F.struct(F.lit("fields").alias("section"), k.alias("label"))),
+        F.transform(_attribute_labels(p), lambda k: F.struct(F.lit("attributes").alias("section"), k.alias("label"))),
+        F.transform(_meta_keys(p), lambda k: F.struct(F.lit("meta_keys").alias("section"), k.alias("label"))),
+    )
     report = (
-        profile_fields(pages).select(F.lit("fields").alias("section"), F.col("key").alias("label"), "count")
-        .unionByName(profile_attributes(pages).select(F.lit("attributes").alias("section"), "label", "count"))
-        .unionByName(profile_meta_keys(pages).select(F.lit("meta_keys").alias("section"), F.col("meta_key").alias("label"), "count"))
+        raw_products(pages)
+        .select(F.explode(tagged).alias("x"))
+        .groupBy(F.col("x.section").alias("section"), F.col("x.label").alias("label"))
+        .agg(F.count(F.lit(1)).alias("count"))
     )
     # One window partition per section; each holds one row per distinct label.
     return report.withColumn("rank", F.row_number().over(Window.partitionBy("section").orderBy("label")).cast("int"))
 
 
-def _violations(df: DataFrame, table: str, rule: str, cond: Column, key: Column) -> DataFrame:
-    return df.where(cond).select(F.lit(table).alias("table"), F.lit(rule).alias("rule"), key.cast("string").alias("key"))
-
-
 def _duplicates(df: DataFrame, table: str, rule: str, cols: list[Column], key: Column) -> DataFrame:
     keyed = df.select(key.cast("string").alias("_k"), *[c.alias(f"_c{i}") for i, c in enumerate(cols)])
     names = [f"_c{i}" for i in range(len(cols))]
@@ -74,6 +94,21 @@ def _missing(df: DataFrame, table: str, rule: str, ref_col: str, target: DataFra
     )
 
 
+def _row_rules(df: DataFrame, table: str, key: Column, rules: list[tuple[str, Column]]) -> DataFrame:
+    """One pass over a table: (table, rule, key) for every row rule a row breaks."""
+    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull())
+    return df.select(key.cast("string").alias("key"), F.explode(broken).alias("rule")).select(
+        F.lit(table).alias("table"), "rule", "key"
+    )
+
+
+def _any_null(*cols: str) -> Column:
+    out = F.lit(False)
+    for c in cols:
+        out = out | F.col(c).isNull()
+    return out
+
+
 def check_constraints(products: DataFrame, terms: DataFrame, links: DataFrame, meta: DataFrame,
                       accounts: DataFrame, sessions: DataFrame) -> DataFrame:
     """(table, rule, key): every stored row that breaks a rule of the catalog schema.
@@ -82,38 +117,47 @@ def check_constraints(products: DataFrame, terms: DataFrame, links: DataFrame, m
     and email, session token. Unique text keys compare folded, as the shop's
     case- and accent-insensitive collation does. References: product parent,
     term parent, link ends, field product, session account. Not-null, enum and
-    length rules follow the stored column types.
+    length rules follow the stored column types and run in one pass per table.
     """
     p, t = products, terms
+    link_key = F.concat_ws(":", "product_id", "taxonomy_id")
+    meta_key = F.concat_ws(":", "product_id", "pos")
     parts = [
+        _row_rules(p, "products", F.col("id"), [
+            ("null_column", _any_null("id", "title", "slug", "price", "stock_status", "product_type", "created_at")),
+            ("bad_stock_status", ~F.coalesce(F.col("stock_status").isin("in_stock", "out_of_stock"), F.lit(False))),
+            ("bad_product_type", ~F.coalesce(F.col("product_type").isin("simple", "variable"), F.lit(False))),
+            ("too_long", length("sku", 100) | length("title", 255) | length("slug", 255) | length("image_url", 512)),
+            ("price_out_of_range", F.coalesce(F.abs("price") >= 10**8, F.lit(False))),
+        ]),
         _duplicates(p, "products", "duplicate_id", [F.col("id")], F.col("id")),
         _duplicates(p, "products", "duplicate_slug", [fold("slug")], F.col("id")),
-        _violations(p, "products", "null_column", F.greatest(*[F.col(c).isNull() for c in
-                    ("id", "title", "slug", "price", "stock_status", "product_type", "created_at")]), F.col("id")),
-        _violations(p, "products", "bad_stock_status", ~F.coalesce(F.col("stock_status").isin("in_stock", "out_of_stock"), F.lit(False)), F.col("id")),
-        _violations(p, "products", "bad_product_type", ~F.coalesce(F.col("product_type").isin("simple", "variable"), F.lit(False)), F.col("id")),
-        _violations(p, "products", "too_long", length("sku", 100) | length("title", 255) | length("slug", 255) | length("image_url", 512), F.col("id")),
-        _violations(p, "products", "price_out_of_range", F.coalesce(F.abs("price") >= 10**8, F.lit(False)), F.col("id")),
         _missing(p, "products", "missing_parent", "parent_id", p, F.col("id")),
+        _row_rules(t, "terms", F.col("id"), [
+            ("null_column", _any_null("id", "name", "slug", "type", "count")),
+            ("too_long", length("name", 191) | length("slug", 191) | length("type", 50)),
+            ("negative_count", F.coalesce(F.col("count") < 0, F.lit(False))),
+        ]),
         _duplicates(t, "terms", "duplicate_id", [F.col("id")], F.col("id")),
         _duplicates(t, "terms", "duplicate_type_slug", [F.col("type"), fold("slug")], F.col("id")),
-        _violations(t, "terms", "null_column", F.greatest(*[F.col(c).isNull() for c in ("id", "name", "slug", "type", "count")]), F.col("id")),
-        _violations(t, "terms", "too_long", length("name", 191) | length("slug", 191) | length("type", 50), F.col("id")),
-        _violations(t, "terms", "negative_count", F.coalesce(F.col("count") < 0, F.lit(False)), F.col("id")),
         _missing(t, "terms", "missing_parent", "parent_id", t, F.col("id")),
-        _duplicates(links, "links", "duplicate_link", [F.col("product_id"), F.col("taxonomy_id")],
-                    F.concat_ws(":", "product_id", "taxonomy_id")),
-        _missing(links, "links", "missing_product", "product_id", p, F.concat_ws(":", "product_id", "taxonomy_id")),
+        _duplicates(links, "links", "duplicate_link", [F.col("product_id"), F.col("taxonomy_id")], link_key),
+        _missing(links, "links", "missing_product", "product_id", p, link_key),
         _missing(links.withColumnRenamed("taxonomy_id", "term_id"), "links", "missing_term", "term_id", t,
                  F.concat_ws(":", "product_id", "term_id")),
-        _missing(meta, "meta", "missing_product", "product_id", p, F.concat_ws(":", "product_id", "pos")),
-        _violations(meta, "meta", "bad_key", F.col("meta_key").isNull() | length("meta_key", 255), F.concat_ws(":", "product_id", "pos")),
+        _missing(meta, "meta", "missing_product", "product_id", p, meta_key),
+        _row_rules(meta, "meta", meta_key, [("bad_key", F.col("meta_key").isNull() | length("meta_key", 255))]),
+        _row_rules(accounts, "accounts", F.col("id"), [
+            ("null_column", _any_null("id", "email", "password_hash", "created_at")),
+        ]),
         _duplicates(accounts, "accounts", "duplicate_id", [F.col("id")], F.col("id")),
         _duplicates(accounts, "accounts", "duplicate_email", [fold("email")], F.col("id")),
-        _violations(accounts, "accounts", "null_column", F.greatest(*[F.col(c).isNull() for c in ("id", "email", "password_hash", "created_at")]), F.col("id")),
         _duplicates(sessions, "sessions", "duplicate_token", [F.col("token")], F.col("token")),
-        _violations(sessions, "sessions", "bad_token", ~F.coalesce(F.col("token").rlike("^[0-9a-f]{64}$"), F.lit(False)), F.col("token")),
-        _missing(sessions.withColumnRenamed("user_id", "account_id"), "sessions", "missing_account", "account_id", accounts, F.col("token")),
+        _row_rules(sessions, "sessions", F.col("token"), [
+            ("bad_token", ~F.coalesce(F.col("token").rlike("^[0-9a-f]{64}$"), F.lit(False))),
+        ]),
+        _missing(sessions.withColumnRenamed("user_id", "account_id"), "sessions", "missing_account", "account_id",
+                 accounts, F.col("token")),
     ]
     out = parts[0]
     for part in parts[1:]:
