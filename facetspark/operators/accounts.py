@@ -147,3 +147,13 @@ def detail_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     slug_map = keys.join(top, "slug_key").groupBy("slug").agg(F.min("product_id").alias("product_id"))
     joined = lookup_join(r, slug_map, "slug", "left")
     return joined.select("req_id", "slug", "product_id", F.col("product_id").isNotNull().alias("found"))
+
+
+def product_views(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """(product_id, day, views): product pages served per product and UTC day."""
+    found = detail_requests(requests, products).where(F.col("found")).select("req_id", "product_id")
+    return (
+        found.join(requests.select("req_id", "ts"), "req_id")
+        .groupBy("product_id", utc_day("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("views"))
+    )

@@ -205,3 +205,13 @@ def delete_cascade(products: DataFrame, terms: DataFrame, links: DataFrame, meta
         F.when(F.col("_gone_parent").isNull(), F.col("parent_id")).alias("parent_id"),
     ).select(*TERM_COLUMNS)
     return kept_products, kept_terms, kept_links, kept_meta
+
+
+def stale_term_counts(terms: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, type, name, stored_count, fresh_count) for terms whose cached count drifted."""
+    fresh = recount_terms(terms, products, links).select("id", F.col("count").alias("fresh_count"))
+    return (
+        terms.join(fresh, "id")
+        .where(~F.col("count").eqNullSafe(F.col("fresh_count")))
+        .select("id", "type", "name", F.col("count").alias("stored_count"), "fresh_count")
+    )

@@ -81,3 +81,14 @@ SELECT coalesce(s.k, agg.k) AS email, coalesce(agg.h, s.password_hash) AS passwo
        coalesce(s.created_at, TIMESTAMPTZ '2026-01-01 00:00:00+00') AS created_at,
        coalesce(s.id, {_UUID.format('agg.k')}) AS id
 FROM s FULL JOIN agg ON s.k = agg.k"""
+
+
+def run_product_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.product_views(read_table(spark, base_dir, "request_log"), read_table(spark, base_dir, "catalog_products"))
+
+
+PRODUCT_VIEWS_SQL = f"""
+WITH top AS (SELECT id, {_FOLD.format('slug')} AS k FROM catalog_products WHERE parent_id IS NULL),
+m AS (SELECT k, min(id) AS id FROM top GROUP BY k)
+SELECT m.id AS product_id, CAST(timezone('UTC', r.ts) AS DATE) AS day, count(*) AS views
+FROM request_log r JOIN m ON m.k = {_FOLD.format('r.slug')} WHERE r.slug IS NOT NULL GROUP BY 1, 2"""

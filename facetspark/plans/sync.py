@@ -234,3 +234,13 @@ WITH RECURSIVE gone(id) AS (
      AND id NOT IN (SELECT id FROM product_feed WHERE status = 'publish')
   UNION SELECT p.id FROM catalog_products p JOIN gone g ON p.parent_id = g.id)
 SELECT * FROM catalog_products WHERE id NOT IN (SELECT id FROM gone)"""
+
+
+def run_stale_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = scan_catalog(spark, base_dir)
+    return Y.stale_term_counts(c.terms, c.products, c.links)
+
+
+STALE_TERM_COUNTS_SQL = f"""WITH fresh AS ({RECOUNT_TERMS_SQL})
+SELECT t.id, t.type, t.name, t.count AS stored_count, f.count AS fresh_count
+FROM catalog_terms t JOIN fresh f ON f.id = t.id WHERE t.count IS DISTINCT FROM f.count"""
