@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from facetspark.functions import clean, fold
 from facetspark.schemas import PRODUCT_COLUMNS, TERM_COLUMNS
+from facetspark.storage import shared_dir
 
 _INCOMING_COLUMNS = [c for c in PRODUCT_COLUMNS if c != "created_at"]
 
@@ -166,6 +167,7 @@ def descendants(products: DataFrame, roots: DataFrame) -> DataFrame:
     accumulated set is checkpointed so lineage stays short however deep the
     tree. The loop ends when a level adds no id.
     """
+    shared_dir(products.sparkSession)
     edges = products.select("id", "parent_id").where(F.col("parent_id").isNotNull())
     found = products.select("id").join(roots.select("id").distinct(), "id", "left_semi").checkpoint()
     frontier = found

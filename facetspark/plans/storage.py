@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from facetspark.storage import shared_dir
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``.
-
-    When the session names none (a local run), a new folder is made and set as
-    the context's checkpoint dir, so later ``checkpoint()`` calls land there
-    too and later calls of this function find it.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="facetspark-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+__all__ = ["output_dir", "shared_dir"]
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
