@@ -27,7 +27,7 @@ from facetspark.operators.ordering import with_positions
 PAGE_SIZE = 30
 
 # Term types that are filtered with AND and counted as attribute facets, with
-# the request field that carries their chosen names and their facet label.
+# the request field that carries their chosen names.
 ATTRIBUTE_TYPES = ("brand", "pa_application", "pa_color", "pa_composition", "pa_features")
 REQUEST_FIELD = {
     "brand": "brands",
@@ -36,8 +36,6 @@ REQUEST_FIELD = {
     "pa_composition": "compositions",
     "pa_features": "features",
 }
-FACET_LABEL = {"brand": "brands", "pa_application": "pa_application", "pa_color": "pa_color",
-               "pa_composition": "pa_composition", "pa_features": "pa_features"}
 
 SORT_KEYS = ("price_asc", "price_desc", "title_asc", "title_desc", "newest")
 
@@ -193,11 +191,10 @@ class FilterSpec:
     collection: Column | None = None
     categories: Column | None = None
     attributes: dict[str, Column] = field(default_factory=dict)
-    literal: bool = False
 
     @staticmethod
     def of(f: SearchFilter) -> "FilterSpec":
-        spec = FilterSpec(literal=True)
+        spec = FilterSpec()
         s = (f.search or "").strip(WHITE_SPACE)
         if s:
             spec.pattern = like_pattern(F.lit(fold_text(s)))
