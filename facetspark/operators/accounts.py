@@ -90,14 +90,17 @@ def session_accounts(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def attribute_requests(requests: DataFrame, sessions: DataFrame, accounts: DataFrame) -> DataFrame:
+def attribute_requests(requests: DataFrame, sessions: DataFrame, accounts: DataFrame,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """(req_id, user_id, email): the account whose live session the token names.
 
     A session is live for ``created_at <= ts < expires_at``. Empty or missing
     tokens never resolve and skip the join; a token carried by a large share
-    of requests is joined against a broadcast copy of its session.
+    of requests is joined against a broadcast copy of its session. Columns
+    named in ``carry`` are passed through, so callers need not join back.
     """
-    r = requests.select("req_id", "ts", "token")
+    r = requests.select("req_id", "ts", "token", *[c for c in carry if c not in ("req_id", "ts", "token")])
+    extra = list(carry)
     usable = F.coalesce(F.col("token") != "", F.lit(False))
     lookup = session_accounts(sessions, accounts)
     joined = lookup_join(
@@ -107,9 +110,9 @@ def attribute_requests(requests: DataFrame, sessions: DataFrame, accounts: DataF
         "left",
         condition=lambda col, b, lk: (col(f"{lk}.s_created") <= col(f"{b}.ts")) & (col(f"{b}.ts") < col(f"{lk}.s_expires")),
     )
-    resolved = joined.select("req_id", "user_id", "email")
+    resolved = joined.select("req_id", "user_id", "email", *extra)
     unresolved = r.where(~usable).select(
-        "req_id", F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("email")
+        "req_id", F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("email"), *extra
     )
     return resolved.unionByName(unresolved)
 
@@ -122,8 +125,7 @@ def utc_day(ts: Column | str) -> Column:
 
 def account_activity(requests: DataFrame, sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Requests per account and UTC day, split by listing, detail and other routes."""
-    attributed = attribute_requests(requests, sessions, accounts).where(F.col("user_id").isNotNull())
-    r = requests.select("req_id", "ts", "path").join(attributed, "req_id")
+    r = attribute_requests(requests, sessions, accounts, carry=("ts", "path")).where(F.col("user_id").isNotNull())
     listing = F.col("path").isin(*LISTING_PATHS)
     detail = F.coalesce(F.col("path").startswith(DETAIL_PREFIX), F.lit(False))
     return r.groupBy("user_id", utc_day("ts").alias("day")).agg(
@@ -135,25 +137,25 @@ def account_activity(requests: DataFrame, sessions: DataFrame, accounts: DataFra
     ).select("user_id", "email", "day", "requests", "listings", "details", "others")
 
 
-def detail_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
+def detail_requests(requests: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """(req_id, slug, product_id, found) for every request that names a slug.
 
     Only distinct slugs are folded and looked up; requests then join that
-    small map, with hot slugs (popular products) joined by broadcast.
+    small map, with hot slugs (popular products) joined by broadcast. Columns
+    named in ``carry`` are passed through.
     """
-    r = requests.where(F.col("slug").isNotNull()).select("req_id", "slug")
+    r = requests.where(F.col("slug").isNotNull()).select("req_id", "slug", *carry)
     keys = r.select("slug").distinct().withColumn("slug_key", fold("slug"))
     top = top_level(products).select(F.col("id").alias("product_id"), fold("slug").alias("slug_key"))
     slug_map = keys.join(top, "slug_key").groupBy("slug").agg(F.min("product_id").alias("product_id"))
     joined = lookup_join(r, slug_map, "slug", "left")
-    return joined.select("req_id", "slug", "product_id", F.col("product_id").isNotNull().alias("found"))
+    return joined.select("req_id", "slug", "product_id", F.col("product_id").isNotNull().alias("found"), *carry)
 
 
 def product_views(requests: DataFrame, products: DataFrame) -> DataFrame:
     """(product_id, day, views): product pages served per product and UTC day."""
-    found = detail_requests(requests, products).where(F.col("found")).select("req_id", "product_id")
+    found = detail_requests(requests, products, carry=("ts",)).where(F.col("found"))
     return (
-        found.join(requests.select("req_id", "ts"), "req_id")
-        .groupBy("product_id", utc_day("ts").alias("day"))
+        found.groupBy("product_id", utc_day("ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("views"))
     )
