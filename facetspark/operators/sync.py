@@ -217,3 +217,13 @@ def stale_term_counts(terms: DataFrame, products: DataFrame, links: DataFrame) -
         .where(~F.col("count").eqNullSafe(F.col("fresh_count")))
         .select("id", "type", "name", F.col("count").alias("stored_count"), "fresh_count")
     )
+
+
+def price_changes(stored: DataFrame, normalized: DataFrame) -> DataFrame:
+    """(id, stored_price, feed_price) for stored products whose latest feed price differs."""
+    feed = normalized.select("id", F.col("price").alias("feed_price"))
+    return (
+        stored.select("id", F.col("price").alias("stored_price"))
+        .join(feed, "id")
+        .where(~F.col("stored_price").eqNullSafe(F.col("feed_price")))
+    )

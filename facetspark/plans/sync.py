@@ -244,3 +244,15 @@ def run_stale_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 STALE_TERM_COUNTS_SQL = f"""WITH fresh AS ({RECOUNT_TERMS_SQL})
 SELECT t.id, t.type, t.name, t.count AS stored_count, f.count AS fresh_count
 FROM catalog_terms t JOIN fresh f ON f.id = t.id WHERE t.count IS DISTINCT FROM f.count"""
+
+
+def run_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored products whose latest feed record carries another price."""
+    latest = feeds.latest_records(read_table(spark, base_dir, "product_feed"))
+    normalized = I.normalize_products(latest, I.quarantine_feed_rows(latest))
+    return Y.price_changes(read_table(spark, base_dir, "catalog_products"), normalized)
+
+
+PRICE_CHANGES_SQL = f"""WITH {_ING._PUB}, {_ING._LATEST}, {_ING._REJECTS}, {_ING._NORMALIZED}
+SELECT s.id, s.price AS stored_price, n.price AS feed_price FROM catalog_products s JOIN normalized n ON n.id = s.id
+WHERE s.price IS DISTINCT FROM n.price"""
