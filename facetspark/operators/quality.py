@@ -94,6 +94,10 @@ def _missing(df: DataFrame, table: str, rule: str, ref_col: str, target: DataFra
     )
 
 
+# Sessions expire this many hours after they are issued.
+SESSION_HOURS = 168
+
+
 def _row_rules(df: DataFrame, table: str, key: Column, rules: list[tuple[str, Column]]) -> DataFrame:
     """One pass over a table: (table, rule, key) for every row rule a row breaks."""
     broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull())
@@ -117,7 +121,8 @@ def check_constraints(products: DataFrame, terms: DataFrame, links: DataFrame, m
     and email, session token. Unique text keys compare folded, as the shop's
     case- and accent-insensitive collation does. References: product parent,
     term parent, link ends, field product, session account. Not-null, enum and
-    length rules follow the stored column types and run in one pass per table.
+    length rules follow the stored column types, and a session must expire
+    168 hours after it was issued; these run in one pass per table.
     """
     p, t = products, terms
     link_key = F.concat_ws(":", "product_id", "taxonomy_id")
@@ -155,6 +160,8 @@ def check_constraints(products: DataFrame, terms: DataFrame, links: DataFrame, m
         _duplicates(sessions, "sessions", "duplicate_token", [F.col("token")], F.col("token")),
         _row_rules(sessions, "sessions", F.col("token"), [
             ("bad_token", ~F.coalesce(F.col("token").rlike("^[0-9a-f]{64}$"), F.lit(False))),
+            ("bad_expiry", ~F.coalesce(
+                F.col("expires_at") == F.col("created_at") + F.expr(f"INTERVAL {SESSION_HOURS} HOURS"), F.lit(False))),
         ]),
         _missing(sessions.withColumnRenamed("user_id", "account_id"), "sessions", "missing_account", "account_id",
                  accounts, F.col("token")),

@@ -19,7 +19,8 @@ def test_every_fault_is_reported(spark):
     links = spark.createDataFrame([(1, 10), (1, 10), (5, 10), (1, 12)], LINKS)
     meta = spark.createDataFrame([(1, 0, "k", "v"), (8, 0, "k", "v")], META)
     accounts = spark.createDataFrame([("u1", "a@x.org", "h", T), ("u2", "A@x.org", "h", T)], STAFF_ACCOUNTS)
-    sessions = spark.createDataFrame([("f" * 64, "u1", T, T), ("bad", "u9", T, T)], LOGIN_SESSIONS)
+    week = T + dt.timedelta(hours=168)
+    sessions = spark.createDataFrame([("f" * 64, "u1", T, week), ("bad", "u9", T, T)], LOGIN_SESSIONS)
     got = {(r.table, r.rule, r.key) for r in check_constraints(products, terms, links, meta, accounts, sessions).collect()}
     expected = {
         ("products", "duplicate_slug", "1"), ("products", "duplicate_slug", "2"),
@@ -30,6 +31,6 @@ def test_every_fault_is_reported(spark):
         ("links", "duplicate_link", "1:10"), ("links", "missing_product", "5:10"), ("links", "missing_term", "1:12"),
         ("meta", "missing_product", "8:0"),
         ("accounts", "duplicate_email", "u1"), ("accounts", "duplicate_email", "u2"),
-        ("sessions", "bad_token", "bad"), ("sessions", "missing_account", "bad"),
+        ("sessions", "bad_token", "bad"), ("sessions", "missing_account", "bad"), ("sessions", "bad_expiry", "bad"),
     }
     assert got == expected
