@@ -26,6 +26,10 @@ from facetspark.operators.ordering import with_positions
 
 PAGE_SIZE = 30
 
+# Pages ending beyond this many rows are cut from distributed positions
+# instead of a top-k, whose buffers grow with the offset.
+TOP_K_ROWS = 10_000
+
 # Term types that are filtered with AND and counted as attribute facets, with
 # the request field that carries their chosen names.
 ATTRIBUTE_TYPES = ("brand", "pa_application", "pa_color", "pa_composition", "pa_features")
@@ -322,10 +326,17 @@ def sort_products(search_table: DataFrame, f: SearchFilter, sort_key: str | None
 
 
 def page_rows(matches: DataFrame, sort_key: str | None, page: int | None) -> DataFrame:
-    """Rows of one page with their positions, as a bounded top-k (no full sort)."""
+    """Rows of one page with their positions.
+
+    Near the front a bounded top-k (no full sort); deep pages come from
+    range-partitioned positions, so no task buffers the whole offset.
+    """
     p = normalize_page(page)
     order = sort_order(sort_key)
     offset = (p - 1) * PAGE_SIZE
+    if offset + PAGE_SIZE > TOP_K_ROWS:
+        ranked = with_positions(matches, order)
+        return ranked.where((F.col("position") > offset) & (F.col("position") <= offset + PAGE_SIZE))
     top = matches.orderBy(*order).offset(offset).limit(PAGE_SIZE)
     # At most PAGE_SIZE rows remain, so a window over them is cheap.
     from pyspark.sql import Window

@@ -51,3 +51,14 @@ def test_pages_partition_the_sorted_result(spark):
         assert [r.position for r in rows] == list(range((page - 1) * S.PAGE_SIZE + 1, (page - 1) * S.PAGE_SIZE + 1 + len(rows)))
         paged.extend(r.id for r in rows)
     assert paged == ranked
+
+
+def test_deep_pages_match_top_k_pages(spark, monkeypatch):
+    c = scan_catalog(spark, data_dir("sf0.001"))
+    table = S.build_search_table(c.products, c.terms, c.links).cache()
+    f = S.SearchFilter()
+    near = sorted(S.catalog_page(table, f, "price_desc", 2).collect())
+    monkeypatch.setattr(S, "TOP_K_ROWS", 1)
+    deep = sorted(S.catalog_page(table, f, "price_desc", 2).collect())
+    assert near == deep and len(near) > 0
+    assert S.paginate(table, f, "price_desc", 10**6).count() == 0
