@@ -170,3 +170,10 @@ def check_constraints(products: DataFrame, terms: DataFrame, links: DataFrame, m
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def orphan_terms(terms: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, type, name, slug): terms no product links and no term names as its parent."""
+    linked = links.select(F.col("taxonomy_id").alias("id"))
+    parents = terms.where(F.col("parent_id").isNotNull()).select(F.col("parent_id").alias("id"))
+    return terms.join(linked, "id", "left_anti").join(parents, "id", "left_anti").select("id", "type", "name", "slug")

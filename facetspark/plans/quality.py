@@ -80,3 +80,15 @@ def run_check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
         c.products, c.terms, c.links, c.meta,
         read_table(spark, base_dir, "staff_accounts"), read_table(spark, base_dir, "login_sessions"),
     )
+
+
+def run_orphan_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms nothing uses, candidates for pruning after syncs."""
+    c = scan_catalog(spark, base_dir)
+    return Q.orphan_terms(c.terms, c.links)
+
+
+ORPHAN_TERMS_SQL = """
+SELECT id, type, name, slug FROM catalog_terms t
+WHERE NOT EXISTS (SELECT 1 FROM catalog_links l WHERE l.taxonomy_id = t.id)
+  AND NOT EXISTS (SELECT 1 FROM catalog_terms c WHERE c.parent_id = t.id)"""
