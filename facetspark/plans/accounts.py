@@ -29,6 +29,7 @@ def _tables(spark: SparkSession, base_dir: str):
 
 
 def run_attribute_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The account behind each request's live session."""
     return A.attribute_requests(*_tables(spark, base_dir))
 
 
@@ -36,6 +37,7 @@ ATTRIBUTE_REQUESTS_SQL = f"WITH {_LOOKUP} SELECT req_id, user_id, email FROM att
 
 
 def run_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per account and day by route kind."""
     return A.account_activity(*_tables(spark, base_dir))
 
 
@@ -48,6 +50,7 @@ FROM attributed WHERE user_id IS NOT NULL GROUP BY user_id, day"""
 
 
 def run_detail_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product each product-page request showed, or not-found."""
     return A.detail_requests(read_table(spark, base_dir, "request_log"), read_table(spark, base_dir, "catalog_products"))
 
 
@@ -84,6 +87,7 @@ FROM s FULL JOIN agg ON s.k = agg.k"""
 
 
 def run_product_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pages served per product and day."""
     return A.product_views(read_table(spark, base_dir, "request_log"), read_table(spark, base_dir, "catalog_products"))
 
 

@@ -24,6 +24,7 @@ def _requested_slugs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_attach_collections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's collection terms in id order."""
     c = scan_catalog(spark, base_dir)
     return D.attach_collections(c.products, c.terms, c.links)
 
@@ -36,6 +37,7 @@ SELECT p.id, coalesce(c.v, []) AS collections FROM top p LEFT JOIN c ON c.produc
 
 
 def run_attach_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's categories, roots first."""
     c = scan_catalog(spark, base_dir)
     return D.attach_categories(c.products, c.terms, c.links)
 
@@ -49,6 +51,7 @@ SELECT p.id, coalesce(c.v, []) AS categories FROM top p LEFT JOIN c ON c.product
 
 
 def run_primary_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The card's main category: highest-id non-root, else highest-id root."""
     c = scan_catalog(spark, base_dir)
     return D.primary_category(c.products, c.terms, c.links)
 
@@ -61,6 +64,7 @@ SELECT p.id, c.cid AS category_id, c.cname AS category_name FROM top p LEFT JOIN
 
 
 def run_last_collection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection term with the highest id."""
     c = scan_catalog(spark, base_dir)
     return D.last_collection(c.products, c.terms, c.links)
 
@@ -72,6 +76,7 @@ SELECT p.id, c.cid AS collection_id, c.cname AS collection_name FROM top p LEFT
 
 
 def run_attach_terms_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All linked terms grouped by type with cached counts."""
     c = scan_catalog(spark, base_dir)
     return D.attach_terms_by_type(c.products, c.terms, c.links)
 
@@ -88,6 +93,7 @@ SELECT p.id, coalesce(tmap.terms, MAP {{}}) AS terms FROM top p LEFT JOIN tmap O
 
 
 def run_attach_meta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Custom fields in key order, repeats kept."""
     c = scan_catalog(spark, base_dir)
     return D.attach_meta(c.products, c.meta)
 
@@ -101,6 +107,7 @@ SELECT p.id, coalesce(m.v, []) AS meta FROM top p LEFT JOIN m ON m.product_id =
 
 
 def run_attach_variations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Child variations in title order."""
     return D.attach_variations(read_table(spark, base_dir, "catalog_products"))
 
 
@@ -123,6 +130,7 @@ LOOKUP_BY_SLUG_SQL = f"WITH {_TOP}, {_SLUGS} SELECT id, slug FROM found"
 
 
 def run_product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards of those products with collections in name order."""
     c = scan_catalog(spark, base_dir)
     return D.product_summary(c.products, c.terms, c.links, _requested_slugs(spark, base_dir))
 
@@ -153,6 +161,7 @@ LEFT JOIN m ON m.product_id = p.id LEFT JOIN v ON v.parent_id = p.id"""
 
 
 def run_present_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price label, stock flag, readable type labels and variation count."""
     c = scan_catalog(spark, base_dir)
     return D.present_products(c.products, c.terms, c.links)
 

@@ -92,6 +92,7 @@ def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_read_product_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published records with missing values filled."""
     return feeds.read_product_feed(_feed(spark, base_dir))
 
 
@@ -111,6 +112,7 @@ FROM product_feed WHERE status = 'publish'"""
 
 
 def run_latest_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The winning record per product id."""
     return feeds.latest_feed_records(_feed(spark, base_dir))
 
 
@@ -118,6 +120,7 @@ LATEST_FEED_RECORDS_SQL = f"WITH {_PUB}, {_LATEST} SELECT id, feed_pos FROM late
 
 
 def run_cap_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first n records, the importer's test mode."""
     return feeds.cap_feed(_feed(spark, base_dir), CAP)
 
 
@@ -125,6 +128,7 @@ CAP_FEED_SQL = f"SELECT id, feed_pos FROM product_feed WHERE status = 'publish'
 
 
 def run_read_category_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every category once per id."""
     return feeds.read_category_feed(read_table(spark, base_dir, "category_feed"))
 
 
@@ -132,6 +136,7 @@ READ_CATEGORY_FEED_SQL = "SELECT DISTINCT id, name, slug, parent FROM category_f
 
 
 def run_read_variation_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variations of products whose latest record is variable."""
     return feeds.read_variation_feed(read_table(spark, base_dir, "variation_feed"), _feed(spark, base_dir))
 
 
@@ -139,6 +144,7 @@ READ_VARIATION_FEED_SQL = f"WITH {_PUB}, {_LATEST}, {_VARIATIONS} SELECT * FROM
 
 
 def run_extract_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record and term occurrence."""
     return I.extract_terms(_feed(spark, base_dir))
 
 
@@ -146,6 +152,7 @@ EXTRACT_TERMS_SQL = f"WITH {_PUB}, {_EXTRACT} SELECT * FROM terms_x"
 
 
 def run_dedupe_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One term per type and slug, first occurrence naming it."""
     return I.dedupe_terms(I.extract_terms(_feed(spark, base_dir)))
 
 
@@ -153,6 +160,7 @@ DEDUPE_TERMS_SQL = f"WITH {_PUB}, {_EXTRACT}, {_DEDUPE} SELECT * FROM dd"
 
 
 def run_assign_term_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored ids for known terms, fresh consecutive ids for new ones."""
     terms = read_table(spark, base_dir, "catalog_terms")
     return I.assign_term_ids(I.dedupe_terms(I.extract_terms(_feed(spark, base_dir))), terms)
 
@@ -170,6 +178,7 @@ ASSIGN_TERM_IDS_SQL = f"WITH {_PUB}, {_EXTRACT}, {_DEDUPE}, {_STORED_KEYS}, {_AS
 
 
 def run_resolve_term_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Term occurrences mapped to stored ids."""
     return I.resolve_term_ids(I.latest_terms(_feed(spark, base_dir)), read_table(spark, base_dir, "catalog_terms"))
 
 
@@ -177,6 +186,7 @@ RESOLVE_TERM_IDS_SQL = f"WITH {_PUB}, {_LATEST}, {_EXTRACT}, {_STORED_KEYS}, {_R
 
 
 def run_dedupe_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct product-term links."""
     return I.dedupe_links(run_resolve_term_ids(spark, base_dir))
 
 
@@ -186,6 +196,7 @@ DEDUPE_LINKS_SQL = (
 
 
 def run_extract_meta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept custom fields of the latest records."""
     return I.extract_meta(feeds.latest_records(_feed(spark, base_dir)))
 
 
@@ -193,6 +204,7 @@ EXTRACT_META_SQL = f"WITH {_PUB}, {_LATEST}, {_META_ROWS} SELECT * FROM meta_kep
 
 
 def run_resolve_parents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category parents kept only when the feed knows them."""
     return I.resolve_parents(feeds.read_category_feed(read_table(spark, base_dir, "category_feed")))
 
 
@@ -205,6 +217,7 @@ RESOLVE_PARENTS_SQL = f"WITH {_PARENTS} SELECT * FROM parents"
 
 
 def run_quarantine_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records the stored schema cannot hold, with the broken rule."""
     return I.quarantine_feed_rows(feeds.latest_records(_feed(spark, base_dir)))
 
 
@@ -212,6 +225,7 @@ QUARANTINE_FEED_ROWS_SQL = f"WITH {_PUB}, {_LATEST}, {_REJECTS} SELECT * FROM re
 
 
 def run_normalize_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored product rows from the latest records."""
     latest = feeds.latest_records(_feed(spark, base_dir))
     return I.normalize_products(latest, I.quarantine_feed_rows(latest))
 
@@ -220,6 +234,7 @@ NORMALIZE_PRODUCTS_SQL = f"WITH {_PUB}, {_LATEST}, {_REJECTS}, {_NORMALIZED} SEL
 
 
 def run_derive_variations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Child product rows titled and slugged from their parent."""
     feed = _feed(spark, base_dir)
     rows = feeds.read_variation_feed(read_table(spark, base_dir, "variation_feed"), feed)
     return I.derive_variations(rows, feeds.latest_records(feed))

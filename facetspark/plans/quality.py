@@ -32,6 +32,7 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_profile_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw products per top-level JSON key."""
     return Q.profile_fields(_pages(spark, base_dir))
 
 
@@ -39,6 +40,7 @@ PROFILE_FIELDS_SQL = f"WITH {_PRODUCTS} SELECT * FROM fields"
 
 
 def run_profile_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each attribute label."""
     return Q.profile_attributes(_pages(spark, base_dir))
 
 
@@ -46,6 +48,7 @@ PROFILE_ATTRIBUTES_SQL = f"WITH {_PRODUCTS} SELECT * FROM labels"
 
 
 def run_profile_meta_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each custom-field key before filtering."""
     return Q.profile_meta_keys(_pages(spark, base_dir))
 
 
@@ -75,6 +78,7 @@ def run_sample_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored row that breaks a key, reference, not-null, enum or length rule."""
     c = scan_catalog(spark, base_dir)
     return Q.check_constraints(
         c.products, c.terms, c.links, c.meta,

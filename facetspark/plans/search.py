@@ -44,6 +44,7 @@ SCAN_CATALOG_SQL = "SELECT * FROM catalog_products"
 
 
 def run_top_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that are not variations, the base of every listing."""
     return S.top_level(read_table(spark, base_dir, "catalog_products"))
 
 
@@ -51,6 +52,7 @@ TOP_LEVEL_SQL = "SELECT * FROM catalog_products WHERE parent_id IS NULL"
 
 
 def run_project_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card columns of top-level products, '' for missing text."""
     return S.project_cards(read_table(spark, base_dir, "catalog_products"))
 
 
@@ -68,6 +70,7 @@ def run_build_search_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_leaf_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category terms with no child, the collection facet's options."""
     return S.leaf_categories(read_table(spark, base_dir, "catalog_terms"))
 
 
@@ -77,6 +80,7 @@ WHERE type = 'category' AND NOT EXISTS (SELECT 1 FROM catalog_terms c WHERE c.pa
 
 
 def run_drop_placeholders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms whose names are not placeholders such as N/A."""
     return S.drop_placeholders(read_table(spark, base_dir, "catalog_terms"))
 
 
@@ -86,6 +90,7 @@ WHERE lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) NOT IN ('n/a', 'na', '
 
 
 def run_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose folded title or SKU contains the search text, with LIKE wildcards and escapes."""
     return S.search(_table(spark, base_dir), EXAMPLE_SEARCH)
 
 
@@ -96,6 +101,7 @@ WHERE parent_id IS NULL AND ({_FOLD.format('title')} LIKE '%linen%' ESCAPE '\\'
 
 
 def run_has_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products linked to a term of one type and folded name."""
     return S.has_term(_table(spark, base_dir), *EXAMPLE_TERM)
 
 
@@ -107,6 +113,7 @@ SELECT p.id FROM top p WHERE EXISTS (
 
 
 def run_has_all_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products carrying every chosen value of one facet type."""
     return S.has_all_terms(_table(spark, base_dir), *EXAMPLE_ALL_TERMS)
 
 
@@ -120,6 +127,7 @@ SELECT p.id FROM top p WHERE
 
 
 def run_in_collection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products linked to a category of the chosen name, at any depth."""
     return S.in_collection(_table(spark, base_dir), EXAMPLE_COLLECTION)
 
 
@@ -131,6 +139,7 @@ SELECT p.id FROM top p WHERE EXISTS (
 
 
 def run_in_any_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products with a linked category directly under one of the chosen names."""
     return S.in_any_category(_table(spark, base_dir), EXAMPLE_CATEGORIES)
 
 
@@ -142,6 +151,7 @@ SELECT p.id FROM top p WHERE EXISTS (
 
 
 def run_filter_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids passing a whole faceted filter."""
     return S.filter_products(_table(spark, base_dir), EXAMPLE_FILTER)
 
 
@@ -149,6 +159,7 @@ FILTER_PRODUCTS_SQL = f"WITH {_TERMS}, {_TOP} SELECT p.id FROM top p WHERE {_EXA
 
 
 def run_count_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of products passing a filter."""
     return S.count_matches(_table(spark, base_dir), EXAMPLE_FILTER)
 
 
@@ -161,6 +172,7 @@ ranked AS (SELECT row_number() OVER (ORDER BY price ASC, id ASC)::INTEGER AS pos
 
 
 def run_sort_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All matches with positions under one of five sort keys."""
     return S.sort_products(_table(spark, base_dir), EXAMPLE_FILTER, EXAMPLE_SORT)
 
 
@@ -168,6 +180,7 @@ SORT_PRODUCTS_SQL = f"{_RANKED} SELECT position, id FROM ranked"
 
 
 def run_paginate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One 30-row page of a sorted result, as a bounded top-k."""
     return S.paginate(_table(spark, base_dir), EXAMPLE_FILTER, EXAMPLE_SORT, EXAMPLE_PAGE)
 
 
@@ -175,6 +188,7 @@ PAGINATE_SQL = f"{_RANKED} SELECT position, id FROM ranked WHERE position BETWEE
 
 
 def run_page_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, page count and navigation flags."""
     return S.page_envelope(_table(spark, base_dir), EXAMPLE_FILTER, EXAMPLE_PAGE)
 
 
@@ -207,6 +221,7 @@ WHERE r.position BETWEEN 1 AND 30"""
 
 
 def run_facet_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct products per brand and attribute option under the filter."""
     return S.facet_attributes(_table(spark, base_dir), EXAMPLE_FILTER)
 
 
@@ -234,14 +249,17 @@ WHERE lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) NOT IN ('n/a', 'na', '
 
 
 def run_facet_collections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct products per leaf-category name, ignoring the collection condition."""
     return S.facet_collections(_table(spark, base_dir), EXAMPLE_FILTER)
 
 
 def run_facet_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct products per parent-category name, ignoring the category condition."""
     return S.facet_categories(_table(spark, base_dir), EXAMPLE_FILTER)
 
 
 def run_facet_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The side panel: all facets, placeholders hidden."""
     return S.facet_panel(_table(spark, base_dir), EXAMPLE_FILTER)
 
 

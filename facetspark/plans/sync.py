@@ -95,6 +95,7 @@ def _incoming(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_dedupe_slugs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unique slugs after a merge, the stored owner keeping a contested one."""
     return Y.dedupe_slugs(read_table(spark, base_dir, "catalog_products"), _incoming(spark, base_dir))
 
 
@@ -122,6 +123,7 @@ DEDUPE_SLUGS_SQL = f"WITH {_INCOMING_SQL} SELECT * FROM final_slugs"
 
 
 def run_upsert_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge incoming rows, keeping ids and creation times."""
     return Y.upsert_products(read_table(spark, base_dir, "catalog_products"), _incoming(spark, base_dir), RUN_TS)
 
 
@@ -130,6 +132,7 @@ SYNC_CATALOG_SQL = UPSERT_PRODUCTS_SQL
 
 
 def run_upsert_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rename known terms, add new ones."""
     terms = read_table(spark, base_dir, "catalog_terms")
     deduped = I.dedupe_terms(I.extract_terms(read_table(spark, base_dir, "product_feed")))
     return Y.upsert_terms(terms, deduped, I.assign_term_ids(deduped, terms))
@@ -147,6 +150,7 @@ WHERE NOT EXISTS (SELECT 1 FROM catalog_terms t WHERE t.type = dd.type AND {_FOL
 
 
 def run_upsert_category_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the category feed, then its parents."""
     categories = feeds.read_category_feed(read_table(spark, base_dir, "category_feed"))
     return Y.upsert_category_tree(read_table(spark, base_dir, "catalog_terms"), categories, I.resolve_parents(categories))
 
@@ -237,6 +241,7 @@ SELECT * FROM catalog_products WHERE id NOT IN (SELECT id FROM gone)"""
 
 
 def run_stale_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms whose cached count drifted from a recount."""
     c = scan_catalog(spark, base_dir)
     return Y.stale_term_counts(c.terms, c.products, c.links)
 
