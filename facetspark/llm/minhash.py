@@ -38,6 +38,16 @@ def signatures(sets: list[np.ndarray], slots: int = 128) -> np.ndarray:
     return best
 
 
+def window_minima(elements: np.ndarray, size: int, slot: int) -> np.ndarray:
+    """The MinHash value of each ``size`` neighbouring elements, for one slot; empty when there are fewer."""
+    if len(elements) < size:
+        return elements[:0]
+    low, span = mix(elements ^ mix(np.full(1, slot + 1, np.uint64))), 1
+    while 2 * span <= size:
+        low, span = np.minimum(low[:-span], low[span:]), 2 * span
+    return np.minimum(low[: len(elements) - size + 1], low[size - span :])
+
+
 def bands(signatures: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key for each run of ``rows`` slots, different for each band."""
     parts = signatures.reshape(len(signatures), -1, rows)

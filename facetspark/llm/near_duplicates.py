@@ -55,11 +55,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text_a"):
-        a, b = (split_words(*text_bytes(batch.column(c))) for c in ("text_a", "text_b"))
+    for batch in slices(batches, "text_b"):
+        firsts = batch.column("text_a").dictionary_encode()
+        a, b = (split_words(*text_bytes(x)) for x in (firsts.dictionary, batch.column("text_b")))
+        sets = [shingles(a.of(i)) for i in range(len(firsts.dictionary))]
         alike = []
-        for i in range(batch.num_rows):
-            x, y = shingles(a.of(i)), shingles(b.of(i))
+        for i, first in enumerate(firsts.indices.to_pylist()):
+            x, y = sets[first], shingles(b.of(i))
             shared = len(np.intersect1d(x, y, assume_unique=True))
             alike.append(100 * shared >= 75 * (len(x) + len(y) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
