@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
@@ -28,7 +28,6 @@ PAGE_SIZE = 30
 
 # Pages ending beyond this many rows are cut from distributed positions
 # instead of a top-k, whose buffers grow with the offset.
-TOP_K_ROWS = 10_000
 
 # Term types that are filtered with AND and counted as attribute facets, with
 # the request field that carries their chosen names.
@@ -321,27 +320,23 @@ def sort_products(search_table: DataFrame, f: SearchFilter, sort_key: str | None
     """Every match with its position 1..n under the sort key."""
     matches = search_table.where(filter_condition(FilterSpec.of(f)))
     return with_positions(matches.select("id", "price", "title_key", "created_at"), sort_order(sort_key)).select(
-        "position", "id"
+        F.col("position").cast("int"), "id"
     )
 
 
 def page_rows(matches: DataFrame, sort_key: str | None, page: int | None) -> DataFrame:
     """Rows of one page with their positions.
 
-    Near the front a bounded top-k (no full sort); deep pages come from
-    range-partitioned positions, so no task buffers the whole offset.
+    Only the id and the sort columns are sorted; the other columns join the
+    page's few rows afterwards. Pages that start past 2^31 rows are empty.
     """
-    p = normalize_page(page)
     order = sort_order(sort_key)
-    offset = (p - 1) * PAGE_SIZE
-    if offset + PAGE_SIZE > TOP_K_ROWS:
-        ranked = with_positions(matches, order)
-        return ranked.where((F.col("position") > offset) & (F.col("position") <= offset + PAGE_SIZE))
-    top = matches.orderBy(*order).offset(offset).limit(PAGE_SIZE)
+    offset = (normalize_page(page) - 1) * PAGE_SIZE
+    keys = matches.select("id", "price", "title_key", "created_at")
+    top = keys.orderBy(*order).offset(offset).limit(PAGE_SIZE) if offset < 1 << 31 else keys.limit(0)
     # At most PAGE_SIZE rows remain, so a window over them is cheap.
-    from pyspark.sql import Window
-
-    return top.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("int"))
+    numbered = top.select("id", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("int").alias("position"))
+    return matches.join(F.broadcast(numbered), "id")
 
 
 def paginate(search_table: DataFrame, f: SearchFilter, sort_key: str | None, page: int | None) -> DataFrame:

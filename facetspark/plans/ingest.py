@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from facetspark.operators import ingest as I
+from facetspark.plans.storage import output_dir
 from facetspark.sources import feeds
 from facetspark.sources.catalog import read_table
 
@@ -217,8 +218,10 @@ RESOLVE_PARENTS_SQL = f"WITH {_PARENTS} SELECT * FROM parents"
 
 
 def run_quarantine_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records the stored schema cannot hold, with the broken rule."""
-    return I.quarantine_feed_rows(feeds.latest_records(_feed(spark, base_dir)))
+    """Records the stored schema cannot hold, with the broken rule, written as the rejects table."""
+    path = output_dir(spark, "rejects")
+    I.quarantine_feed_rows(feeds.latest_records(_feed(spark, base_dir))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 QUARANTINE_FEED_ROWS_SQL = f"WITH {_PUB}, {_LATEST}, {_REJECTS} SELECT * FROM rejects"

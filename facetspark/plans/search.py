@@ -36,8 +36,11 @@ def _table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_scan_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored products as read with the declared schema."""
-    return scan_catalog(spark, base_dir).products
+    """Make the four stored tables available as views under their names; return the products."""
+    c = scan_catalog(spark, base_dir)
+    for name, table in (("products", c.products), ("terms", c.terms), ("links", c.links), ("meta", c.meta)):
+        table.createOrReplaceTempView(f"catalog_{name}")
+    return c.products
 
 
 SCAN_CATALOG_SQL = "SELECT * FROM catalog_products"

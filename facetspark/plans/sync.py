@@ -86,12 +86,14 @@ def run_sync_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _incoming(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed's product rows, written once, as a merge uses them many times."""
     feed = read_table(spark, base_dir, "product_feed")
-    latest = feeds.latest_records(feed)
-    return Y.incoming_products(
+    latest = _write(feeds.latest_records(feed), output_dir(spark, "latest_records"))
+    rows = Y.incoming_products(
         I.normalize_products(latest, I.quarantine_feed_rows(latest)),
         I.derive_variations(feeds.read_variation_feed(read_table(spark, base_dir, "variation_feed"), feed), latest),
     )
+    return _write(rows, output_dir(spark, "incoming_products"))
 
 
 def run_dedupe_slugs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,8 +125,9 @@ DEDUPE_SLUGS_SQL = f"WITH {_INCOMING_SQL} SELECT * FROM final_slugs"
 
 
 def run_upsert_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge incoming rows, keeping ids and creation times."""
-    return Y.upsert_products(read_table(spark, base_dir, "catalog_products"), _incoming(spark, base_dir), RUN_TS)
+    """Merge incoming rows, keeping ids and creation times, and write the new products table."""
+    rows = Y.upsert_products(read_table(spark, base_dir, "catalog_products"), _incoming(spark, base_dir), RUN_TS)
+    return _write(rows, output_dir(spark, "upsert_products"))
 
 
 UPSERT_PRODUCTS_SQL = f"WITH {_INCOMING_SQL} SELECT * FROM upserted"
@@ -132,10 +135,10 @@ SYNC_CATALOG_SQL = UPSERT_PRODUCTS_SQL
 
 
 def run_upsert_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rename known terms, add new ones."""
+    """Rename known terms, add new ones, and write the new terms table."""
     terms = read_table(spark, base_dir, "catalog_terms")
     deduped = I.dedupe_terms(I.extract_terms(read_table(spark, base_dir, "product_feed")))
-    return Y.upsert_terms(terms, deduped, I.assign_term_ids(deduped, terms))
+    return _write(Y.upsert_terms(terms, deduped, I.assign_term_ids(deduped, terms)), output_dir(spark, "upsert_terms"))
 
 
 _FOLD = _ING._FOLD
@@ -150,9 +153,10 @@ WHERE NOT EXISTS (SELECT 1 FROM catalog_terms t WHERE t.type = dd.type AND {_FOL
 
 
 def run_upsert_category_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the category feed, then its parents."""
+    """Merge the category feed, then its parents, and write the new terms table."""
     categories = feeds.read_category_feed(read_table(spark, base_dir, "category_feed"))
-    return Y.upsert_category_tree(read_table(spark, base_dir, "catalog_terms"), categories, I.resolve_parents(categories))
+    terms = Y.upsert_category_tree(read_table(spark, base_dir, "catalog_terms"), categories, I.resolve_parents(categories))
+    return _write(terms, output_dir(spark, "upsert_category_tree"))
 
 
 UPSERT_CATEGORY_TREE_SQL = f"""WITH {_ING._PARENTS}

@@ -18,6 +18,7 @@ SAMPLE_DEFAULT, SAMPLE_MAX = 30, 100
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """(page_no, elems): the latest usable fetch of every page, parsed."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys counts
     parsed = pages.where(F.col("status_code") == 200).select(
         "page_no", "fetched_at", F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").alias("elems")
     )
@@ -62,4 +63,4 @@ def sample_feed(pages: DataFrame, n: int = SAMPLE_DEFAULT, product_id: int | Non
         chosen = products.orderBy(*order).limit(n)
     else:
         chosen = products.where(F.try_variant_get("product", "$.id", "bigint") == F.lit(product_id))
-    return with_positions(chosen, order).select("position", F.to_json("product").alias("doc"))
+    return with_positions(chosen, order).select(F.col("position").cast("int"), F.to_json("product").alias("doc"))

@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a new folder is made and set as
+    On a cluster the setting is required. When a local session names none, a new folder is made and set as
     the context's checkpoint dir, so later ``checkpoint()`` calls land there
     too and later calls of this function find it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="facetspark-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -29,10 +29,14 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _commit(spark: SparkSession, root: str, batch_id: int, snapshot: str) -> None:
+    """Name the batch's snapshot in a file that appears complete or not at all."""
     fs, path, jvm = _fs(spark, f"{root}/commits/{batch_id:012d}")
-    out = fs.create(path, False)
+    unfinished = jvm.org.apache.hadoop.fs.Path(f"{root}/commits/_{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     out.write(bytearray(snapshot.encode("utf-8")))
     out.close()
+    if not fs.rename(unfinished, path):
+        raise OSError(f"batch {batch_id} is committed already")
 
 
 def _committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:

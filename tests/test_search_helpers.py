@@ -1,5 +1,8 @@
 """Search-pattern helpers and paging properties."""
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+from facetspark.operators.ordering import with_positions
 import pytest
 
 from facetspark.operators import replay as R
@@ -53,12 +56,18 @@ def test_pages_partition_the_sorted_result(spark):
     assert paged == ranked
 
 
-def test_deep_pages_match_top_k_pages(spark, monkeypatch):
-    c = scan_catalog(spark, data_dir("sf0.001"))
-    table = S.build_search_table(c.products, c.terms, c.links).cache()
-    f = S.SearchFilter()
-    near = sorted(S.catalog_page(table, f, "price_desc", 2).collect())
-    monkeypatch.setattr(S, "TOP_K_ROWS", 1)
-    deep = sorted(S.catalog_page(table, f, "price_desc", 2).collect())
-    assert near == deep and len(near) > 0
-    assert S.paginate(table, f, "price_desc", 10**6).count() == 0
+def test_positions_over_a_million_rows(spark):
+    rows = spark.range(1_000_000).select("id", F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("extra"))
+    placed = with_positions(rows, [F.col("k").asc()])
+    got = placed.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(got) == (1, 1_000_000, 1_000_000)
+    assert placed.withColumn("next", F.lead("k").over(Window.partitionBy(F.floor(F.col("position") / 1000)).orderBy("position"))).where("next < k").isEmpty()
+
+
+def test_page_past_ten_thousand_rows(spark):
+    rows = spark.range(40_000).select("id", F.pmod(F.xxhash64("id"), F.lit(97)).alias("price"), F.lit("").alias("title_key"), F.lit(0).alias("created_at"), F.col("id").alias("extra"))
+    want = [r.id for r in rows.orderBy("price", "id").collect()]
+    page = S.page_rows(rows, "price_asc", 500).orderBy("position").collect()
+    assert [r.id for r in page] == want[499 * 30 : 500 * 30]
+    assert page[0].position == 499 * 30 + 1 and all(r.extra == r.id for r in page)
+    assert S.page_rows(rows, "price_asc", 2**31 - 1).isEmpty()
