@@ -37,7 +37,7 @@ _powers_so_far: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """``base ** 0`` to ``base ** (n - 1)``, modulo 2 ** 64; kept for the next batch."""
-    if len(_powers_so_far.get(base, ())) < n:
+    if base not in _powers_so_far or len(_powers_so_far[base]) < n:
         out = np.full(max(n, 2 * _SLICE_BYTES), base, np.uint64)
         out[0] = 1
         _powers_so_far[base] = np.multiply.accumulate(out)
