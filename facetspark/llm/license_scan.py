@@ -5,7 +5,8 @@ document's five-word shingles, and the window's MinHash values are compared
 with the template's, one value to a band. A window that holds the template word
 for word agrees in every band; one that shares 75% of its shingles agrees in at
 least one of the eight bands in 999 of 1,000 cases. Windows that agree are then
-compared shingle by shingle.
+compared shingle by shingle. Windows without any shingle of a template can't
+agree and are passed over.
 """
 
 from __future__ import annotations
@@ -56,11 +57,22 @@ def _scan(notices: list[tuple[str, str]]) -> Callable[[Iterator[pa.RecordBatch]]
         for name, shingles in templates:
             of_size.setdefault(len(shingles), []).append((name, shingles))
         values = {size: [np.array([window_minima(t, size, band)[0] for _, t in same]) for band in range(BANDS)] for size, same in of_size.items()}
+        known = np.concatenate([np.zeros(0, np.uint64), *(t for _, t in templates)])
+        marked = np.zeros(1 << 16, bool)
+        marked[known & np.uint64(0xFFFF)] = True
+        longest = max(of_size, default=0)
         for batch in slices(batches):
             found = split_words(*text_bytes(batch.column("text")), NON_WORD)
+            whole = grams(found.hashes, SHINGLE)
+            shared = np.flatnonzero(marked[whole & np.uint64(0xFFFF)])
+            shared = shared[np.isin(whole[shared], known)]
             rows: list[list[dict]] = []
             for i in range(batch.num_rows):
-                own, hits = grams(found.of(i), SHINGLE), []
+                # Only windows around a template's shingle can agree with it.
+                a, b = np.searchsorted(shared, [found.first[i], found.first[i + 1]])
+                first = max(0, shared[a] - found.first[i] - longest) if a < b else 0
+                last = shared[b - 1] - found.first[i] + longest if a < b else 0
+                own, hits = grams(found.of(i), SHINGLE)[first:last] if a < b else whole[:0], []
                 for size, same in of_size.items():
                     agree = np.zeros(max(0, len(own) - size + 1), bool)
                     for band in range(BANDS if len(agree) else 0):
@@ -69,7 +81,8 @@ def _scan(notices: list[tuple[str, str]]) -> Callable[[Iterator[pa.RecordBatch]]
                             agree |= minima == value
                     places = np.flatnonzero(agree)
                     for name, shingles in same if len(places) else []:
-                        hits += _apart(name, places, np.array([len(np.intersect1d(own[p : p + size], shingles)) / len(np.unique(shingles)) for p in places]), size)
+                        contained = np.array([len(np.intersect1d(own[p : p + size], shingles)) / len(np.unique(shingles)) for p in places])
+                        hits += _apart(name, places + first, contained, size)
                 rows.append(sorted(hits, key=lambda h: (h["word"], h["license"])))
             kind = pa.list_(pa.struct([("license", pa.string()), ("word", pa.int64()), ("words", pa.int64()), ("contained", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(rows, kind)], ["doc_id", "notices"])
