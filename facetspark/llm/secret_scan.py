@@ -21,6 +21,9 @@ HEX = r"()([0-9a-f]{24,})"
 RANDOM = r"()([A-Za-z0-9+/_-]{20,}={0,2})"
 #: Kinds of spans in the order in which ties are listed.
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "entropy": RANDOM}
+#: Every kind of span needs a long run of such characters, or a value after a separator.
+LONG_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20}"
+SEPARATED = r"""[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{6}"""
 LEAST_VALUE = 6
 WINDOW = 20
 #: Bits a character that a window of hexadecimal digits, or of other characters, must reach.
@@ -72,8 +75,10 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     Places count characters from 0, the end excluded. Matches of one kind never
     overlap; a string may be found as several kinds. Null and empty texts have
     no secrets; rows that repeat are searched once. Other columns are ignored.
+    One pass over all texts finds those that can hold a secret at all; only
+    these are searched for each kind.
     """
-    docs = documents.select("doc_id", "text")
+    docs = staged(documents.select("doc_id", "text").where(F.col("text").rlike(SEPARATED) | F.col("text").rlike(LONG_RUN)), "maybe-secrets")
     hits = _matches(docs, "assign").where(F.length("value") >= LEAST_VALUE)
     hits = hits.unionByName(_matches(docs, "access")).unionByName(_matches(docs, "hex"))
     bits = F.when(F.col("value").rlike("^[0-9a-f]+$"), F.lit(LEAST_HEX_BITS)).otherwise(F.lit(LEAST_BITS))
