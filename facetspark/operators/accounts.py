@@ -95,26 +95,15 @@ def attribute_requests(requests: DataFrame, sessions: DataFrame, accounts: DataF
     """(req_id, user_id, email): the account whose live session the token names.
 
     A session is live for ``created_at <= ts < expires_at``. Empty or missing
-    tokens never resolve and skip the join; a token carried by a large share
-    of requests is joined against a broadcast copy of its session. Columns
-    named in ``carry`` are passed through, so callers need not join back.
+    tokens never resolve. The log is read once; requests of one token spread
+    over several tasks. Columns named in ``carry`` are passed through, so
+    callers need not join back.
     """
     r = requests.select("req_id", "ts", "token", *[c for c in carry if c not in ("req_id", "ts", "token")])
-    extra = list(carry)
-    usable = F.coalesce(F.col("token") != "", F.lit(False))
-    lookup = session_accounts(sessions, accounts)
-    joined = lookup_join(
-        r.where(usable),
-        lookup,
-        "token",
-        "left",
-        condition=lambda col, b, lk: (col(f"{lk}.s_created") <= col(f"{b}.ts")) & (col(f"{b}.ts") < col(f"{lk}.s_expires")),
-    )
-    resolved = joined.select("req_id", "user_id", "email", *extra)
-    unresolved = r.where(~usable).select(
-        "req_id", F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("email"), *extra
-    )
-    return resolved.unionByName(unresolved)
+    live = (F.col("token_set") & (F.col("s_created") <= F.col("ts"))) & (F.col("ts") < F.col("s_expires"))
+    r = r.withColumn("token_set", F.coalesce(F.col("token") != "", F.lit(False)))
+    joined = lookup_join(r, session_accounts(sessions, accounts), "token", "req_id", live)
+    return joined.select("req_id", "user_id", "email", *carry)
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -141,14 +130,14 @@ def detail_requests(requests: DataFrame, products: DataFrame, carry: tuple[str,
     """(req_id, slug, product_id, found) for every request that names a slug.
 
     Only distinct slugs are folded and looked up; requests then join that
-    small map, with hot slugs (popular products) joined by broadcast. Columns
+    small map, those of one slug spread over several tasks. Columns
     named in ``carry`` are passed through.
     """
     r = requests.where(F.col("slug").isNotNull()).select("req_id", "slug", *carry)
     keys = r.select("slug").distinct().withColumn("slug_key", fold("slug"))
     top = top_level(products).select(F.col("id").alias("product_id"), fold("slug").alias("slug_key"))
     slug_map = keys.join(top, "slug_key").groupBy("slug").agg(F.min("product_id").alias("product_id"))
-    joined = lookup_join(r, slug_map, "slug", "left")
+    joined = lookup_join(r, slug_map, "slug", "req_id")
     return joined.select("req_id", "slug", "product_id", F.col("product_id").isNotNull().alias("found"), *carry)
 
 

@@ -1,13 +1,9 @@
 """Lookup joins that stay balanced when one key carries a large share of rows.
 
 A shuffle join sends all rows of one key to one task. When a key holds a
-third of a large table, that task holds a third of the data. ``lookup_join``
-finds such hot keys with a count over the key column alone (fewer than
-``1/share`` of them exist, so the short list is read on the driver), joins
-their rows against a broadcast copy of the matching lookup rows (bounded,
-since the lookup side is unique on its key), and sends only the remaining
-rows through an ordinary shuffle join. ``salted_join`` instead spreads every
-key of the large side over several tasks by repeating the small side.
+third of a large table, that task holds a third of the data. Both joins here
+spread every key of the large side over several tasks by repeating the small
+side once per salt.
 """
 
 from __future__ import annotations
@@ -15,48 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 16
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Values of ``key`` holding more than ``share`` of the rows.
 
-    Fewer than ``1/share`` values can pass, so the result is a short list; it
-    is read with a count over the key column alone.
-    """
-    total = df.select(key).count()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    cap = int(1 / share) + 1
-    return [r[0] for r in counts.where(F.col("_n") > F.lit(total * share)).limit(cap).collect()]
-
-
-def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                condition=None, share: float = 0.01) -> DataFrame:
-    """``big`` joined to ``lookup`` (unique on ``key``) on key equality plus ``condition``.
+def lookup_join(big: DataFrame, lookup: DataFrame, key: str, spread_by: str, condition: Column | None = None) -> DataFrame:
+    """Every row of ``big`` with the columns of its row in ``lookup`` (unique on ``key``), or nulls.
 
-    ``condition(col, b, l)`` may add a predicate over the two sides, given the
-    aliases of big (b) and lookup (l). ``how`` is 'left' or 'inner'. Output:
-    big's columns, then lookup's columns other than the key. Rows of hot keys
-    join a broadcast copy of their lookup rows (at most ``1/share`` rows);
-    the rest go through an ordinary shuffle join.
+    ``condition`` may add a predicate over columns that only one side has.
+    ``spread_by`` is a column of ``big`` that varies within a key.
     """
-    extra = [c for c in lookup.columns if c != key]
-
-    def join(b: DataFrame, lk: DataFrame) -> DataFrame:
-        b2, l2 = b.alias("_b"), lk.alias("_l")
-        cond: Column = F.col(f"_b.{key}") == F.col(f"_l.{key}")
-        if condition is not None:
-            cond = cond & condition(F.col, "_b", "_l")
-        return b2.join(l2, cond, how).select("_b.*", *[F.col(f"_l.{c}").alias(c) for c in extra])
-
-    hot = hot_keys(big, key, share)
-    if not hot:
-        return join(big, lookup)
-    is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
-    hot_part = join(big.where(is_hot), F.broadcast(lookup.where(is_hot)))
-    return hot_part.unionByName(join(big.where(~is_hot), lookup.where(~is_hot)))
+    b = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")).alias("_b")
+    lk = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).alias("_l")
+    match = (F.col(f"_b.{key}") == F.col(f"_l.{key}")) & (F.col("_b._salt") == F.col("_l._salt"))
+    if condition is not None:
+        match = match & condition
+    extra = [F.col(f"_l.{c}") for c in lookup.columns if c != key]
+    return b.join(lk, match, "left").select(*(F.col(f"_b.{c}") for c in big.columns), *extra)
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: str,
-                how: str = "inner", salts: int = 16) -> DataFrame:
+                how: str = "inner", salts: int = SALTS) -> DataFrame:
     """Join where one value of ``on`` may carry a large share of ``big``.
 
     Rows of ``big`` get a salt from the hash of ``spread_by`` (a column that
