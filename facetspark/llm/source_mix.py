@@ -5,9 +5,9 @@ are summed up first, so the flow has one node for each membership pattern and
 one for each source, however many documents there are. Words flow from
 patterns to the sources' targets; taking a pattern again costs more each time,
 so nothing is repeated while fresh words are left. The flow then says how often
-each pattern is taken whole, and how many words of it once more; a seeded order
-of its documents decides which, and the document that best fills what is then
-missing comes on top.
+each pattern is taken whole, and how many words of it once more. For these its
+documents are taken in a seeded order, passing over those longer than what is
+still missing; the document that best fills the last gap comes on top.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from facetspark.llm.staging import staged
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-_BINS = 4096
+_FIRST, _LAST = -(1 << 63), (1 << 63) - 1
+#: Places that differ only in so many low bits are summed up together.
+_BIN_BITS = 52
+_STEP = "struct<first: long, last: long, most: double>"
 
 
 def targets_by_weight(sizes: dict[str | None, int], weights: dict[str | None, float], most: float = MOST_REPEATS) -> dict[str | None, float]:
@@ -95,6 +98,42 @@ def _sized(documents: DataFrame, sources: Column) -> DataFrame:
     return staged(rows.withColumn("pattern", F.to_json(F.struct("sources"))), "sizes")
 
 
+def _steps(placed: DataFrame, words: dict[str, float]) -> tuple[dict[str, list[tuple]], dict[str, float]]:
+    """Which documents to take for so many ``words`` of each pattern, and the words that none of the others fits.
+
+    Down the seeded order, a document is taken if it isn't longer than what is
+    still missing. Each pass goes on until one doesn't fit any more; the places
+    passed and the longest size allowed there say which documents it took.
+    """
+    steps: dict[str, list[tuple]] = {p: [] for p in words}
+    gaps, start = dict(words), {p: _FIRST for p, n in words.items() if n >= 1}
+    while start:
+        state = placed.sparkSession.createDataFrame([(p, at, gaps[p]) for p, at in start.items()], "pattern string, start long, gap double")
+        fits = placed.join(F.broadcast(state), "pattern").where("size > 0 and size <= gap and place >= start").withColumn("bin", F.shiftright("place", _BIN_BITS))
+        by_bin = Window.partitionBy("pattern").orderBy("bin")
+        bins = fits.groupBy("pattern", "bin").agg(F.sum("size").alias("in_bin"), F.first("gap").alias("most"))
+        bins = bins.withColumn("upto", F.sum("in_bin").over(by_bin)).withColumn("before", F.col("upto") - F.col("in_bin"))
+        full = {r["pattern"]: r for r in bins.groupBy("pattern").agg(F.max("upto").alias("all"), F.min(F.when(F.col("upto") > F.col("most"), F.struct("bin", "before"))).alias("edge")).collect()}
+        edges = [(p, r["edge"]["bin"], r["edge"]["before"]) for p, r in full.items() if r["edge"]]
+        stops = {}
+        if edges:
+            edge = placed.sparkSession.createDataFrame(edges, "pattern string, bin long, before long")
+            upto = F.col("before") + F.sum("size").over(Window.partitionBy("pattern").orderBy("place"))
+            at_edge = fits.join(F.broadcast(edge), ["pattern", "bin"]).withColumn("upto", upto)
+            stop = at_edge.groupBy("pattern").agg(F.min(F.when(F.col("upto") > F.col("gap"), F.col("place"))).alias("stop"), F.max(F.when(F.col("upto") <= F.col("gap"), F.col("upto"))).alias("got"), F.first("before").alias("before"))
+            stops = {r["pattern"]: (r["stop"], r["before"] if r["got"] is None else r["got"]) for r in stop.collect()}
+        following = {}
+        for p, r in full.items():
+            stop, got = stops.get(p, (_LAST + 1, r["all"]))
+            if got:
+                steps[p].append((start[p], stop - 1, gaps[p]))
+                gaps[p] -= got
+            if stop < _LAST and gaps[p] >= 1:
+                following[p] = stop + 1
+        start = following
+    return steps, gaps
+
+
 def _taken(sized: DataFrame, weights: tuple[float, ...], seed: int) -> tuple[DataFrame, DataFrame]:
     """``sized`` with the words ``taken`` of each document, and the sources with their targets."""
     spark = sized.sparkSession
@@ -110,24 +149,15 @@ def _taken(sized: DataFrame, weights: tuple[float, ...], seed: int) -> tuple[Dat
     targets = {s: t * scale for s, t in share.items()}
     taken = flow(patterns, targets)
 
-    plan = spark.createDataFrame(
-        [(p, int(taken[p] // size) if size else 0, float(taken[p] % size) if size else 0.0) for p, (size, _) in patterns.items()], "pattern string, whole int, more double"
-    )
-    placed = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id")).withColumn("bin", F.pmod("place", F.lit(_BINS)))
-    by_bin = Window.partitionBy("pattern").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = placed.groupBy("pattern", "bin").agg(F.sum("size").alias("in_bin")).withColumn("before", F.coalesce(F.sum("in_bin").over(by_bin), F.lit(0)))
-    bins = bins.join(F.broadcast(plan), "pattern").withColumn("rest", F.col("more") - F.col("before")).drop("before", "more")
-    placed = placed.join(bins.hint("rebalance"), ["pattern", "bin"])
-    split = (F.col("rest") > 0) & (F.col("rest") < F.col("in_bin"))
-    in_order = Window.partitionBy("pattern", "bin").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    edge = placed.where(split).withColumn("again", F.sum("size").over(in_order) <= F.col("rest"))
-    rows = staged(edge.unionByName(placed.where(~split).withColumn("again", F.col("rest") > 0)), "chosen")
-
-    got = rows.where("again").groupBy("pattern").agg(F.sum("size").alias("got"))
-    gaps = plan.join(got, "pattern", "left").select("pattern", (F.col("more") - F.coalesce("got", F.lit(0))).alias("gap"))
+    whole = {p: int(taken[p] // size) if size else 0 for p, (size, _) in patterns.items()}
+    placed = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id"))
+    steps, gaps = _steps(placed, {p: taken[p] % size if size else 0.0 for p, (size, _) in patterns.items()})
+    plan = spark.createDataFrame([(p, whole[p], steps[p], gaps[p]) for p in patterns], f"pattern string, whole int, steps array<{_STEP}>, gap double")
+    again = F.exists("steps", lambda s: F.col("place").between(s["first"], s["last"]) & (F.col("size") <= s["most"]))
+    rows = staged(placed.join(F.broadcast(plan), "pattern").withColumn("again", again).drop("steps"), "chosen")
+
     off = F.abs(F.col("size") - F.col("gap"))
-    fill = rows.where("not again").join(F.broadcast(gaps), "pattern").where(off < F.col("gap"))
-    fill = fill.groupBy("pattern").agg(F.min_by("doc_id", F.struct(off, "doc_id")).alias("fill_id"))
+    fill = rows.where("not again").where(off < F.col("gap")).groupBy("pattern").agg(F.min_by("doc_id", F.struct(off, "doc_id")).alias("fill_id"))
     again = F.col("again") | F.coalesce(F.col("doc_id") == F.col("fill_id"), F.lit(False))
     rows = rows.join(F.broadcast(fill), "pattern", "left").select("doc_id", "size", "sources", (F.col("size") * (F.col("whole") + again.cast("int"))).alias("taken"))
     return rows, spark.createDataFrame([(s, sizes[s], targets[s]) for s in ordered], "source string, source_size long, target double")

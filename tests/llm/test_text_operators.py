@@ -96,6 +96,15 @@ def test_source_mix(spark, docs):
     assert mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_source_mix_passes_over_documents_that_are_too_long(spark):
+    """Of source a, 9,000 words are due: its one long document doesn't fit, 90 of the short ones do."""
+    sizes = [("a", 20_000)] + [("a", 100)] * 100 + [("b", 10_500)]
+    rows = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    for seed in range(4):
+        got = mix_sources(rows, weights=(1, 9), seed=seed).where("sources[0] = 'a'").agg(F.sum("taken")).first()[0]
+        assert got == 9_000
+
+
 def test_flow_prefers_fresh_words_and_reroutes():
     taken = flow({"ab": (100, ["a", "b"]), "a": (100, ["a"]), "b": (10, ["b"])}, {"a": 100.0, "b": 110.0})
     assert taken == {"ab": 100, "a": 100, "b": 10}
