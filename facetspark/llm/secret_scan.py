@@ -4,7 +4,8 @@ Known forms are assignments such as ``token = "..."``, access keys and long
 hexadecimal strings. Other long strings are judged by the Shannon entropy of a
 sliding window: when it moves on by one character only two counts change, so
 each step updates the sum by two differences. What an allow-list knows as
-harmless (UUIDs, placeholders, repeated or alphabetical fillers) is left out.
+harmless (UUIDs, placeholders, repeated or alphabetical fillers) is left out;
+the rest of a string with such a piece in it is judged like any other.
 """
 
 from __future__ import annotations
@@ -28,7 +29,14 @@ LEAST_VALUE = 6
 WINDOW = 20
 #: Bits a character that a window of hexadecimal digits, or of other characters, must reach.
 LEAST_HEX_BITS, LEAST_BITS = 3.0, 3.7
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|sample|dummy|placeholder|changeme|your[-_]|(.)\2{5}|abcdefgh|12345678|^[^0-9]*$|^[^A-Za-z]*$"
+UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+#: Harmless pieces; what stands around them is judged by itself.
+FILLER = (
+    r"(?i)wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|example|sample|dummy|placeholder|changeme|your[-_]|(.)\1{5,}"
+    r"|abcdefghi?j?k?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?|0?123456789?0?"
+)
+DIGITS_AND_LETTERS = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"
+MIXED_CASE = r"[a-z].*[A-Z]|[A-Z].*[a-z]"
 
 
 def highest_entropy(text: Column) -> Column:
@@ -49,6 +57,12 @@ def highest_entropy(text: Column) -> Column:
     return F.when(F.length(text) >= WINDOW, F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step)["bits"]).otherwise(F.lit(0.0))
 
 
+def _unlike_words(piece: Column) -> Column:
+    """Digits among letters, or letters that change case too often for joined words: runs of three small ones make up less than half."""
+    rest = F.regexp_replace(piece, "[a-z]{3,}", "")
+    return piece.rlike(DIGITS_AND_LETTERS) | (rest.rlike(MIXED_CASE) & (2 * F.length(rest) > F.length(piece)))
+
+
 def _matches(documents: DataFrame, kind: str) -> DataFrame:
     """Every match of a kind with its place: the texts between matches and the matches before it add up to its start."""
     pattern = F.lit(KINDS[kind])
@@ -82,7 +96,10 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     hits = _matches(docs, "assign").where(F.length("value") >= LEAST_VALUE)
     hits = hits.unionByName(_matches(docs, "access")).unionByName(_matches(docs, "hex"))
     bits = F.when(F.col("value").rlike("^[0-9a-f]+$"), F.lit(LEAST_HEX_BITS)).otherwise(F.lit(LEAST_BITS))
-    odd = _matches(docs, "entropy").where(~F.col("value").rlike(ALLOWED)).where(highest_entropy(F.col("value")) >= bits)
+    odd = _matches(docs, "entropy").where(~F.col("value").rlike(UUID)).withColumn("bits", bits)
+    pieces = F.filter(F.split("value", FILLER, -1), lambda piece: (F.length(piece) >= WINDOW) & _unlike_words(piece))
+    odd = odd.withColumn("pieces", pieces).where(F.size("pieces") > 0)
+    odd = odd.where(F.exists("pieces", lambda piece: highest_entropy(piece) >= F.col("bits"))).drop("bits", "pieces")
     return hits.unionByName(odd).drop("value")
 
 

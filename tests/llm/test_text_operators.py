@@ -140,6 +140,15 @@ def test_secrets(spark):
     assert report[2].spans == [] and report[3].spans == []
 
 
+def test_secrets_beside_harmless_pieces(spark):
+    """The keys are made up."""
+    key, letters = "hG7kQ2mZx9RtB4vN1sWd", "hGkQmZxRtBvNsWdLpYcJ"
+    found = [f"b3BlbnNzaC1rZXktdjEAAAAAAAAA{key}", f"docs/sample/{key}", letters]
+    harmless = ["getUserAccountSettingsByName", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "123e4567-e89b-12d3-a456-426614174000"]
+    got = {r.doc_id for r in secret_scan.find_secrets(table(spark, list(enumerate(found + harmless)))).where("kind = 'entropy'").collect()}
+    assert got == {0, 1, 2}
+
+
 def test_entropy_equals_a_plain_count(spark):
     text = "aaaaaaaaaaaaaaaaaaaabcdefghijklmnopqrstuvwxyz0123"
     plain = max(-sum(w.count(c) / 20 * np.log2(w.count(c) / 20) for c in set(w)) for w in (text[i : i + 20] for i in range(len(text) - 19)))
