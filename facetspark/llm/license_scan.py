@@ -11,6 +11,8 @@ agree and are passed over.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +26,11 @@ BANDS = 8
 LEAST_CONTAINED = 0.75
 SHINGLE = 5
 
-#: Public licence notices by SPDX identifier.
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version {} of the License"
+_WARRANTY = 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS'
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Public licence notices, and the titles or first sentences of full texts, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -32,32 +38,63 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", _GNU.format("", 3)),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", _GNU.format("", 2)),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", _GNU.format("Lesser", 2.1)),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", _GNU.format("Lesser", 3)),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", _GNU.format("Affero", 3)),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. " + _WARRANTY),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    *((f"CC-{kind}-{v}", f"This work is licensed under a Creative Commons {name} {v} {where} License") for kind, name in _CC.items() for v, where in (("4.0", "International"), ("3.0", "Unported")) if (kind, v) != ("BY", "4.0")),
+    *((f"CC-{kind}-{v}", f"Licensed under CC {kind} {v}") for kind in _CC for v in ("4.0", "3.0") if (kind, v) != ("BY-NC", "4.0")),
 ]
 
 
-def _apart(name: str, places: np.ndarray, shares: np.ndarray, size: int) -> list[dict]:
-    """The places that contain enough of a template, the best of those that overlap."""
-    words, out = size + SHINGLE - 1, []
-    good = shares >= LEAST_CONTAINED
-    places, shares = places[good], shares[good]
-    for group in np.split(np.arange(len(places)), np.flatnonzero(np.diff(places) >= words) + 1) if len(places) else []:
-        best = group[np.argmax(shares[group])]
-        out.append({"license": name, "word": int(places[best]), "words": words, "contained": float(shares[best])})
+def _version(notice: str) -> str | None:
+    """The first number of a notice, which tells its version from others."""
+    number = re.search(r"(?<![^\W_])[0-9]+(?![^\W_])", notice)
+    return number and number[0]
+
+
+def _apart(hits: list[dict]) -> list[dict]:
+    """The best of the hits that overlap, whatever their templates; the longer one of equals."""
+    out: list[dict] = []
+    for hit in sorted(hits, key=lambda h: (-h["contained"], -h["words"], h["word"], h["license"])):
+        at = bisect_left(out, hit["word"], key=lambda h: h["word"])
+        if (at == 0 or out[at - 1]["word"] + out[at - 1]["words"] <= hit["word"]) and (at == len(out) or hit["word"] + hit["words"] <= out[at]["word"]):
+            out.insert(at, hit)
     return out
 
 
 def _scan(notices: list[tuple[str, str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         theirs = split_words(*text_bytes(pa.array([text for _, text in notices])), NON_WORD)
-        templates = [(name, grams(theirs.of(i), SHINGLE)) for i, (name, _) in enumerate(notices)]
-        of_size: dict[int, list[tuple[str, np.ndarray]]] = {}
-        for name, shingles in templates:
-            of_size.setdefault(len(shingles), []).append((name, shingles))
-        values = {size: [np.array([window_minima(t, size, band)[0] for _, t in same]) for band in range(BANDS)] for size, same in of_size.items()}
-        known = np.concatenate([np.zeros(0, np.uint64), *(t for _, t in templates)])
+        versions = split_words(*text_bytes(pa.array([_version(text) or "" for _, text in notices])), NON_WORD)
+        templates = [(name, grams(theirs.of(i), SHINGLE), versions.of(i)) for i, (name, _) in enumerate(notices)]
+        of_size: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
+        for name, shingles, version in templates:
+            of_size.setdefault(len(shingles), []).append((name, shingles, version))
+        values = {size: [np.array([window_minima(t, size, band)[0] for _, t, _ in same]) for band in range(BANDS)] for size, same in of_size.items()}
+        known = np.concatenate([np.zeros(0, np.uint64), *(t for _, t, _ in templates)])
         marked = np.zeros(1 << 16, bool)
         marked[known & np.uint64(0xFFFF)] = True
         longest = max(of_size, default=0)
@@ -80,10 +117,13 @@ def _scan(notices: list[tuple[str, str]]) -> Callable[[Iterator[pa.RecordBatch]]
                         for value in values[size][band]:
                             agree |= minima == value
                     places = np.flatnonzero(agree)
-                    for name, shingles in same if len(places) else []:
-                        contained = np.array([len(np.intersect1d(own[p : p + size], shingles)) / len(np.unique(shingles)) for p in places])
-                        hits += _apart(name, places + first, contained, size)
-                rows.append(sorted(hits, key=lambda h: (h["word"], h["license"])))
+                    words = size + SHINGLE - 1
+                    for name, shingles, version in same if len(places) else []:
+                        for p in places:
+                            contained = len(np.intersect1d(own[p : p + size], shingles)) / len(np.unique(shingles))
+                            if contained >= LEAST_CONTAINED and np.isin(version, found.of(i)[first + p : first + p + words]).all():
+                                hits.append({"license": name, "word": int(first + p), "words": words, "contained": contained})
+                rows.append(_apart(hits))
             kind = pa.list_(pa.struct([("license", pa.string()), ("word", pa.int64()), ("words", pa.int64()), ("contained", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(rows, kind)], ["doc_id", "notices"])
 
@@ -95,7 +135,8 @@ def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
 
     A notice has its ``license``, the number of the ``word`` where it starts,
     its length in ``words`` and the share of the template that it contains.
-    Templates need five words or more; places of one template don't overlap.
+    Templates need five words or more. Places don't overlap: the template that
+    fits best wins, and its version number must stand there too.
     Null and empty texts have no notices. Other columns are ignored.
     """
     return documents.select("doc_id", "text").mapInArrow(_scan(notices), "doc_id long, notices array<struct<license: string, word: long, words: long, contained: double>>")

@@ -161,6 +161,17 @@ def test_licenses(spark):
     assert got == {1: ["MIT", "BSD-3-Clause"], 2: [], 3: []}
 
 
+def test_licenses_by_version_and_one_after_the_other(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"
+    lesser = gnu.replace("GNU", "GNU Lesser").replace("version 2", "version 2.1")
+    share = "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    rows = [(1, gnu), (2, "Released under the MIT License.\n" * 3), (3, lesser), (4, share), (5, gnu.replace("version 2", "version 9"))]
+    got = {r.doc_id: [n.license for n in r.notices] for r in license_scan.find_licenses(table(spark, rows)).collect()}
+    assert got == {1: ["GPL-2.0"], 2: ["MIT"] * 3, 3: ["LGPL-2.1"], 4: ["CC-BY-SA-4.0"], 5: []}
+    every = license_scan.find_licenses(table(spark, [(i, text) for i, (_, text) in enumerate(license_scan.NOTICES)]))
+    assert {r.doc_id: {n.license for n in r.notices} for r in every.collect()} == {i: {name} for i, (name, _) in enumerate(license_scan.NOTICES)}
+
+
 def test_shared_passages(docs):
     got = {r.doc_id: r for r in passage_report(docs).collect()}
     assert set(got) == {0, 1, 7, 8} and got[8].component_id == 7 and got[8].sources == [7]
