@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from facetspark.llm import license_scan, secret_scan
+from facetspark.llm import license_scan, secret_scan, shared_passages
 from facetspark.llm.chat_format import format_chats
 from facetspark.llm.components import connected_components
 from facetspark.llm.decontaminate import drop_contaminated, find_contamination
@@ -15,7 +15,6 @@ from facetspark.llm.language_model import add_counts, build, log_probabilities,
 from facetspark.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from facetspark.llm.quality_rules import drop_low_quality, quality_report
 from facetspark.llm.repeated_lines import drop_repeated_lines
-from facetspark.llm.shared_passages import passage_report
 from facetspark.llm.source_mix import flow, mix_sources, mixed_documents, targets_by_weight
 from facetspark.llm.token_counts import attribute, count_tokens
 
@@ -173,11 +172,21 @@ def test_licenses_by_version_and_one_after_the_other(spark):
 
 
 def test_shared_passages(docs):
-    got = {r.doc_id: r for r in passage_report(docs).collect()}
+    got = {r.doc_id: r for r in shared_passages.passage_report(docs).collect()}
     assert set(got) == {0, 1, 7, 8} and got[8].component_id == 7 and got[8].sources == [7]
     span = got[8].spans[0]
     assert abs(span.start - 20) <= 8 and abs(span.end - 80) <= 8
-    assert passage_report(docs.limit(0)).isEmpty()
+    assert shared_passages.passage_report(docs.limit(0)).isEmpty()
+
+
+def test_altered_paragraphs_are_found(spark):
+    """300 paragraphs of 50 words, each with a copy that has another word in its middle."""
+    rows = []
+    for i in range(300):
+        own = words(1000 + i, 50)
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join([*own[:25], "changed", *own[26:]]))]
+    pairs = [(2 * i, 2 * i + 1) for i in range(300)]
+    assert sorted((r.a, r.b) for r in shared_passages.shared_passages(table(spark, rows)).collect()) == pairs
 
 
 def test_tokens(spark):
