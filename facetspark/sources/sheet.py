@@ -1,6 +1,6 @@
 """The shop's product spreadsheet export (CSV) reshaped into the feed shapes.
 
-The sheet has one row per product or variation: core columns, six attribute
+The sheet has one row per product or variation: core columns, attribute
 groups ('Attribute N name' / 'value(s)'), and 'Meta: <key>' columns. The
 rules (the sheet has no official reader):
 
@@ -17,6 +17,7 @@ rules (the sheet has no official reader):
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from facetspark.functions import slugify, utrim
 from facetspark.schemas import PRODUCT_FEED, VARIATION_FEED
 
-ATTRIBUTE_GROUPS = 6
 META_PREFIX = "Meta: "
 POSITIVE = 0x7FFFFFFFFFFFFFFF
 
@@ -73,6 +73,7 @@ def _term(name: Column, term_id: Column | None = None) -> Column:
 def sheet_to_feeds(sheet: DataFrame, published_only: bool = False) -> SheetFeeds:
     """Product, category and variation feeds from the sheet's rows."""
     cols = set(sheet.columns)
+    numbers = sorted({int(m[1]) for c in cols if (m := re.fullmatch(r"Attribute ([1-9][0-9]*) name", c))})
     meta_cols = [c for c in sheet.columns if c.startswith(META_PREFIX)]
     rows = sheet.withColumn("_order", F.monotonically_increasing_id())
     if published_only:
@@ -99,9 +100,9 @@ def sheet_to_feeds(sheet: DataFrame, published_only: bool = False) -> SheetFeeds
 
     def attributes(option_of) -> Column:
         groups = []
-        for n in range(1, ATTRIBUTE_GROUPS + 1):
+        for n in numbers:
             name_col, value_col = f"Attribute {n} name", f"Attribute {n} value(s)"
-            if name_col in cols and value_col in cols:
+            if value_col in cols:
                 groups.append(option_of(utrim(name_col), _split(F.col(f"`{value_col}`"))))
         return F.filter(F.array(*groups), lambda a: a.isNotNull()) if groups else F.array()
 

@@ -157,3 +157,14 @@ def test_results_do_not_depend_on_partition_count(spark):
     before = sorted(S.sort_products(table, f, "title_desc").collect())
     after = sorted(S.sort_products(table.repartition(7), f, "title_desc").collect())
     assert before == after
+
+
+def test_sheet_with_seven_attribute_groups(spark):
+    from facetspark.sources.sheet import sheet_to_feeds
+
+    core = {"ID": "1", "Type": "simple", "SKU": "A-1", "Name": "Lamp", "Parent": ""}
+    core |= dict.fromkeys(["Published", "Description", "Sale price", "Regular price", "In stock?", "Categories", "Tags", "Collections", "Brands", "Images", "Meta: colour"], "1")
+    groups = {k: v for n in range(1, 8) for k, v in ((f"Attribute {n} name", f"name {n}"), (f"Attribute {n} value(s)", f"value {n}"))}
+    sheet = spark.createDataFrame([tuple((core | groups).values())], ", ".join(f"`{c}` string" for c in core | groups))
+    attributes = sheet_to_feeds(sheet).products.first().attributes
+    assert [(a.name, a.options) for a in attributes] == [(f"name {n}", [f"value {n}"]) for n in range(1, 8)]
