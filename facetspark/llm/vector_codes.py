@@ -31,7 +31,7 @@ from facetspark.operators.skew import salted_join
 PARTS = 16
 ENTRIES = 64
 ROUNDS = 2
-BLOCK = 64
+BLOCK = 16
 _CHUNK = "vec_ids array<long>, labels array<string>, places array<int>, points array<int>, low array<int>, high array<int>, sums array<long>"
 _Batches = Iterator[pa.RecordBatch]
 

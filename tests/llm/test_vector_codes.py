@@ -52,8 +52,8 @@ def test_odd_rows(spark):
 
 def test_shortlists_keep_the_nearest_entry():
     random = np.random.default_rng(1)
-    points = random.normal(0, 100, (150 * BLOCK, 4)).astype(int)
-    blocks = points[hilbert_order(points)].reshape(150, BLOCK, 4)
+    points = random.normal(0, 100, (600 * BLOCK, 4)).astype(int)
+    blocks = points[hilbert_order(points)].reshape(600, BLOCK, 4)
     entries = random.integers(-300, 300, (64, 4))
     full = ((blocks[:, :, None] - entries) ** 2).sum(axis=3)
     compared = 0
@@ -61,7 +61,7 @@ def test_shortlists_keep_the_nearest_entry():
         entry, gap = nearest(blocks[which], short, entries)
         assert (entry == full[which].argmin(axis=2)).all() and (gap == full[which].min(axis=2)).all()
         compared += len(which) * short.shape[1]
-    assert compared < 150 * 64 / 2
+    assert compared < 600 * 64 / 2
 
 
 def test_hilbert_curve_visits_neighbours():
