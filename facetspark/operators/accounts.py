@@ -126,6 +126,13 @@ def account_activity(requests: DataFrame, sessions: DataFrame, accounts: DataFra
     ).select("user_id", "email", "day", "requests", "listings", "details", "others")
 
 
+def slug_products(slugs: DataFrame, products: DataFrame) -> DataFrame:
+    """(slug, product_id): the top-level product that each distinct slug names; slugs that name none are left out."""
+    keys = slugs.select("slug").where(F.col("slug").isNotNull()).distinct().withColumn("slug_key", fold("slug"))
+    top = top_level(products).select(F.col("id").alias("product_id"), fold("slug").alias("slug_key"))
+    return keys.join(top, "slug_key").groupBy("slug").agg(F.min("product_id").alias("product_id"))
+
+
 def detail_requests(requests: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """(req_id, slug, product_id, found) for every request that names a slug.
 
@@ -134,10 +141,7 @@ def detail_requests(requests: DataFrame, products: DataFrame, carry: tuple[str,
     named in ``carry`` are passed through.
     """
     r = requests.where(F.col("slug").isNotNull()).select("req_id", "slug", *carry)
-    keys = r.select("slug").distinct().withColumn("slug_key", fold("slug"))
-    top = top_level(products).select(F.col("id").alias("product_id"), fold("slug").alias("slug_key"))
-    slug_map = keys.join(top, "slug_key").groupBy("slug").agg(F.min("product_id").alias("product_id"))
-    joined = lookup_join(r, slug_map, "slug", "req_id")
+    joined = lookup_join(r, slug_products(r, products), "slug", "req_id")
     return joined.select("req_id", "slug", "product_id", F.col("product_id").isNotNull().alias("found"), *carry)
 
 

@@ -194,12 +194,17 @@ def resolve_parents(categories: DataFrame) -> DataFrame:
     return j.select("id", F.when(state == "known", F.col("parent")).alias("parent_id"), state.alias("parent_state"))
 
 
+def price_too_large(price_text: Column | str) -> Column:
+    """True for a number that the stored price column cannot hold."""
+    value = price_value(price_text)
+    return price_is_parsable(price_text) & (value.isNull() | (F.abs(value) >= PRICE_LIMIT))
+
+
 def _broken_rules(latest: DataFrame) -> Column:
-    value = price_value("price")
     title = clean(F.coalesce("name", F.lit("")))
     image = first_image("images")
     rules = [
-        ("price", price_is_parsable("price") & (value.isNull() | (F.abs(value) >= PRICE_LIMIT))),
+        ("price", price_too_large("price")),
         ("title", F.length(title) > MAX_TITLE),
         ("slug", (F.coalesce("slug", F.lit("")) == "") | (F.length("slug") > MAX_SLUG)),
         ("sku", F.coalesce(F.length("sku"), F.lit(0)) > MAX_SKU),
@@ -213,7 +218,8 @@ def quarantine_feed_rows(latest: DataFrame) -> DataFrame:
     return latest.select("id", "feed_pos", F.explode(_broken_rules(latest)).alias("rule"))
 
 
-def _cents(price_text: Column | str) -> Column:
+def price_in_cents(price_text: Column | str) -> Column:
+    """The stored price: rounded to cents, 0 for text that is no number."""
     return F.coalesce(price_value(price_text).try_cast(PRICE), F.lit(0).cast(PRICE))
 
 
@@ -229,7 +235,7 @@ def normalize_products(latest: DataFrame, rejects: DataFrame | None = None) -> D
         F.coalesce("slug", F.lit("")).alias("slug"),
         F.coalesce("description", F.lit("")).alias("description"),
         F.coalesce("short_description", F.lit("")).alias("short_description"),
-        _cents("price").alias("price"),
+        price_in_cents("price").alias("price"),
         first_image("images").alias("image_url"),
         stock_status("stock_status").alias("stock_status"),
         product_type("type").alias("product_type"),
@@ -270,7 +276,7 @@ def derive_variations(variations: DataFrame, latest: DataFrame) -> DataFrame:
         F.coalesce("sku", F.lit("")).alias("sku"),
         clean(title).alias("title"),
         F.concat(F.coalesce("parent_slug", F.lit("")), F.when(suffix != "", F.concat(F.lit("-"), suffix)).otherwise(F.lit(""))).alias("slug"),
-        _cents("price").alias("price"),
+        price_in_cents("price").alias("price"),
         F.when(F.coalesce(own_image, F.lit("")) != "", own_image).otherwise(first_image("parent_images")).alias("image_url"),
         stock_status("stock_status").alias("stock_status"),
         F.lit("simple").alias("product_type"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from facetspark.operators import detail as D
+from facetspark.operators.substitutes import find_substitutes
 from facetspark.sources.catalog import read_table, scan_catalog
 
 _FOLD = "regexp_replace(lower(strip_accents({0})), '\\s+$', '')"
@@ -176,3 +177,23 @@ vc AS (SELECT parent_id, count(*) AS n FROM catalog_products WHERE parent_id IS
 SELECT p.id, CASE WHEN p.price <= 0 THEN 'Price on request' ELSE '$' || printf('%.2f', p.price) END AS price_label,
        p.stock_status = 'in_stock' AS in_stock, coalesce(labels.type_labels, []) AS type_labels, coalesce(vc.n, 0) AS variation_count
 FROM top p LEFT JOIN labels ON labels.product_id = p.id LEFT JOIN vc ON vc.parent_id = p.id"""
+
+
+def run_find_substitutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five in-stock products most like each out-of-stock one."""
+    c = scan_catalog(spark, base_dir)
+    return find_substitutes(c.products, c.terms, c.links)
+
+
+FIND_SUBSTITUTES_SQL = """
+WITH cats AS (SELECT l.product_id, arg_max(t.id, (t.parent_id IS NOT NULL, t.id)) AS c
+              FROM catalog_links l JOIN catalog_terms t ON t.id = l.taxonomy_id WHERE t.type = 'category' GROUP BY 1),
+p AS (SELECT p.id, p.stock_status, cats.c FROM catalog_products p JOIN cats ON cats.product_id = p.id WHERE p.parent_id IS NULL),
+l AS (SELECT DISTINCT product_id, taxonomy_id FROM catalog_links JOIN catalog_terms t ON t.id = taxonomy_id
+      WHERE lower(regexp_replace(t.name, '^\\s+|\\s+$', '', 'g')) NOT IN ('n/a', 'na', 'n-a', 'n\\a')),
+pairs AS (SELECT a.id AS product_id, b.id AS substitute_id,
+                 (SELECT count(*) FROM l x JOIN l y ON x.taxonomy_id = y.taxonomy_id WHERE x.product_id = a.id AND y.product_id = b.id) AS shared
+          FROM p a JOIN p b ON a.c = b.c WHERE a.stock_status = 'out_of_stock' AND b.stock_status = 'in_stock')
+SELECT product_id, position, substitute_id, shared FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared DESC, substitute_id)::INTEGER AS position FROM pairs)
+WHERE position <= 5"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from facetspark.operators import ingest as I
+from facetspark.operators.changes import product_history
 from facetspark.plans.storage import output_dir
 from facetspark.sources import feeds
 from facetspark.sources.catalog import read_table
@@ -244,3 +245,23 @@ def run_derive_variations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DERIVE_VARIATIONS_SQL = f"WITH {_PUB}, {_LATEST}, {_VARIATIONS} SELECT * FROM derived"
+
+
+def run_product_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every product over the feed's drops."""
+    return product_history(_feed(spark, base_dir))
+
+
+_TOO_LARGE = f"{_PARSABLE.format('price')} AND ({_PRICE.format('price')} IS NULL OR abs({_PRICE.format('price')}) >= 100000000)"
+PRODUCT_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT id, coalesce(status = 'publish', false) AS published, {_CLEAN.format("coalesce(name, '')")} AS title,
+                  coalesce(slug, '') AS slug, coalesce(sku, '') AS sku,
+                  CASE WHEN NOT ({_TOO_LARGE}) THEN {_CENTS.format('price')} END AS price,
+                  CASE WHEN stock_status = 'instock' THEN 'in_stock' ELSE 'out_of_stock' END AS stock_status,
+                  feed_pos, fetched_at FROM product_feed),
+c AS (SELECT *, lag((published, title, slug, sku, price, stock_status)) OVER w AS b, row_number() OVER w AS n FROM r
+      WINDOW w AS (PARTITION BY id ORDER BY feed_pos)),
+f AS (SELECT * FROM c WHERE n = 1 OR b IS DISTINCT FROM (published, title, slug, sku, price, stock_status))
+SELECT id, row_number() OVER w AS version, published, title, slug, sku, price, stock_status, feed_pos AS from_pos,
+       lead(feed_pos) OVER w AS to_pos, fetched_at AS seen_at
+FROM f WINDOW w AS (PARTITION BY id ORDER BY feed_pos)"""

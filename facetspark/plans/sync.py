@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from facetspark.operators import ingest as I
 from facetspark.operators import sync as Y
+from facetspark.operators.changes import catalog_changes
+from facetspark.operators.search import build_search_table
 from facetspark.plans import ingest as ingest_jobs
 from facetspark.plans.storage import output_dir
 from facetspark.sources import feeds
@@ -71,18 +73,37 @@ def sync_snapshot(
     return Catalog(products, terms, links, meta)
 
 
+def _sync(spark: SparkSession, base_dir: str, out: str, stored: Catalog) -> Catalog:
+    inputs = [read_table(spark, base_dir, name) for name in ("product_feed", "variation_feed", "category_feed")]
+    return sync_snapshot(*inputs, stored, RUN_TS, out)
+
+
 def run_sync_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sync the feeds into a new snapshot of the stored catalog; return its products."""
-    out = output_dir(spark, "sync_catalog")
-    snapshot = sync_snapshot(
-        read_table(spark, base_dir, "product_feed"),
-        read_table(spark, base_dir, "variation_feed"),
-        read_table(spark, base_dir, "category_feed"),
-        scan_catalog(spark, base_dir),
-        RUN_TS,
-        out,
-    )
-    return snapshot.products
+    return _sync(spark, base_dir, output_dir(spark, "sync_catalog"), scan_catalog(spark, base_dir)).products
+
+
+def publish_snapshot(snapshot: Catalog, out: str) -> DataFrame:
+    """Write the search table that belongs to a snapshot beside its tables, sorted by slug key for lookups.
+
+    Searches over the written table read only the columns they use, and join
+    and fold nothing.
+    """
+    table = build_search_table(snapshot.products, snapshot.terms, snapshot.links)
+    return _write(table.sortWithinPartitions("slug_key"), f"{out}/search_table")
+
+
+def run_publish_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole import through to a searchable catalog; returns the new search table."""
+    out = output_dir(spark, "publish_catalog")
+    return publish_snapshot(_sync(spark, base_dir, out, scan_catalog(spark, base_dir)), out)
+
+
+def run_preview_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the next import would change; it runs into a folder of its own, and the stored tables stay as they are."""
+    stored = scan_catalog(spark, base_dir)
+    after = _sync(spark, base_dir, output_dir(spark, "preview_sync"), stored)
+    return catalog_changes(stored, after, read_table(spark, base_dir, "product_feed"), read_table(spark, base_dir, "variation_feed"))
 
 
 def _incoming(spark: SparkSession, base_dir: str) -> DataFrame:
