@@ -482,6 +482,29 @@ def facet_panel(search_table: DataFrame, f: SearchFilter) -> DataFrame:
     return panel_rows(count_facets(facet_entries(search_table, FilterSpec.of(f))))
 
 
+# Facets in the order in which the side panel shows them, with the filter field that holds each one's choices.
+PANEL_FIELDS = (("brands", "brands"), ("collections", "collection"), ("categories", "categories")) + tuple(
+    (t, REQUEST_FIELD[t]) for t in ATTRIBUTE_TYPES if t != "brand"
+)
+
+
+def mark_facet_choices(search_table: DataFrame, f: SearchFilter) -> DataFrame:
+    """(position, facet, name, count, selected): the side panel in display order, the filter's own choices marked.
+
+    A choice is marked only where it is exactly the name shown, though filters
+    ignore case, accents and padding.
+    """
+    chosen = F.lit(False)
+    for facet, request_field in PANEL_FIELDS:
+        values = getattr(f, request_field)
+        names = _names((values,) if isinstance(values, str) else values)
+        chosen = chosen | ((F.col("facet") == facet) & F.col("name").isin(*names))
+    place = F.array_position(F.array(*(F.lit(facet) for facet, _ in PANEL_FIELDS)), F.col("facet"))
+    panel = facet_panel(search_table, f).withColumn("selected", chosen).withColumn("place", place).withColumn("name_key", fold("name"))
+    ordered = with_positions(panel, [F.col("place").asc(), F.col("name_key").asc(), F.col("name").asc()])
+    return ordered.select(F.col("position").cast("int"), "facet", "name", "count", "selected")
+
+
 def category_names(terms: Column | str = "terms") -> Column:
     """Names of linked categories: roots first, then the rest, each by id."""
     cats = F.filter(terms, lambda t: t["type"] == "category")

@@ -69,6 +69,14 @@ report AS (SELECT 'fields' AS section, key AS label, count FROM fields
 SELECT section, label, count, (row_number() OVER (PARTITION BY section ORDER BY label))::INTEGER AS rank FROM report"""
 
 
+def run_decode_feed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed product records from the saved responses; unusable responses are written aside."""
+    pages, out = _pages(spark, base_dir), output_dir(spark, "decode_feed_pages")
+    P.unusable_pages(pages).write.parquet(f"{out}/unusable")
+    P.decode_feed_pages(pages).write.parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
 def run_sample_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 30 raw products, written as JSON for inspection."""
     sample = P.sample_feed(_pages(spark, base_dir))

@@ -266,6 +266,23 @@ def run_facet_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.facet_panel(_table(spark, base_dir), EXAMPLE_FILTER)
 
 
+CHOSEN_FILTER = S.SearchFilter(brands=("Housebrand",))
+
+
+def run_mark_facet_choices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The side panel of a brand's products in display order, the brand marked."""
+    return S.mark_facet_choices(_table(spark, base_dir), CHOSEN_FILTER)
+
+
+_CHOSEN_WHERE = """EXISTS (SELECT 1 FROM catalog_links l JOIN terms t ON t.id = l.taxonomy_id
+                                 WHERE l.product_id = p.id AND t.type = 'brand' AND t.k = 'housebrand')"""
+MARK_FACET_CHOICES_SQL = f"""
+WITH panel AS ({FACET_PANEL_SQL.replace(_EXAMPLE_WHERE, _CHOSEN_WHERE).replace("no_cat AS (SELECT p.id FROM top p)", "no_cat AS (SELECT id FROM matched)")})
+SELECT (row_number() OVER (ORDER BY list_position(['brands', 'collections', 'categories', 'pa_application', 'pa_color', 'pa_composition',
+        'pa_features'], facet), {_FOLD.format('name')}))::INTEGER AS position, facet, name, count, facet = 'brands' AND name = 'Housebrand' AS selected
+FROM panel"""
+
+
 def run_export_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the example page as JSON documents and return what was written."""
     docs = S.export_documents(_table(spark, base_dir), EXAMPLE_FILTER, EXAMPLE_SORT, EXAMPLE_PAGE)

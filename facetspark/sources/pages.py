@@ -1,34 +1,49 @@
-"""Raw REST responses of the product endpoint, kept for profiling and samples.
+"""Raw REST responses of the product endpoint: typed records, profiles and samples.
 
 Bodies are parsed once into Spark's VARIANT type, which keeps JSON value
 types, so rules such as "a name that is not a JSON string counts as ''" are
 exact. A page is usable when its status is 200 and its body is a JSON array;
 a retried page counts once, by its latest usable fetch.
+
+Of a key that repeats within an object the last one counts. Spark decides that
+by a setting when a query runs, so reading pages turns
+``spark.sql.variant.allowDuplicateKeys`` on for the session.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from facetspark.operators.ordering import with_positions
+from facetspark.schemas import META_ENTRY, PRODUCT_FEED
 
 SAMPLE_DEFAULT, SAMPLE_MAX = 30, 100
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``elems``: the elements of a usable response, null for one that can't be used."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    elems = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    return pages.withColumn("elems", F.when(F.col("status_code") == 200, elems))
+
+
 def usable_pages(pages: DataFrame) -> DataFrame:
     """(page_no, elems): the latest usable fetch of every page, parsed."""
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys counts
-    parsed = pages.where(F.col("status_code") == 200).select(
-        "page_no", "fetched_at", F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").alias("elems")
-    )
     return (
-        parsed.where(F.col("elems").isNotNull())
+        parsed_pages(pages)
+        .where(F.col("elems").isNotNull())
         .groupBy("page_no")
         .agg(F.max_by("elems", "fetched_at").alias("elems"))
     )
 
 
+def unusable_pages(pages: DataFrame) -> DataFrame:
+    """The responses that can't be used: error objects, failed requests and bodies that were cut off."""
+    return parsed_pages(pages).where(F.col("elems").isNull()).drop("elems")
+
+
 def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
@@ -64,3 +79,45 @@ def sample_feed(pages: DataFrame, n: int = SAMPLE_DEFAULT, product_id: int | Non
     else:
         chosen = products.where(F.try_variant_get("product", "$.id", "bigint") == F.lit(product_id))
     return with_positions(chosen, order).select(F.col("position").cast("int"), F.to_json("product").alias("doc"))
+
+
+def _text(v: Column, path: str = "$") -> Column:
+    return F.coalesce(F.try_variant_get(v, path, "string"), F.lit(""))
+
+
+def _number(v: Column, path: str) -> Column:
+    return F.coalesce(F.try_variant_get(v, path, "bigint"), F.lit(0).cast("bigint"))
+
+
+def _objects(v: Column, path: str, fields: StructType) -> Column:
+    return F.transform(array_field(v, path), lambda x: F.struct(*_typed(x, fields)))
+
+
+def _typed(v: Column, fields: StructType) -> list[Column]:
+    """The values of an object under the names and types of ``fields``; missing ones are '', 0 or empty lists."""
+    columns = []
+    for f in fields:
+        path = f"$.{f.name}"
+        if isinstance(f.dataType, LongType):
+            column = _number(v, path)
+        elif isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType):
+            column = _objects(v, path, f.dataType.elementType)
+        elif isinstance(f.dataType, ArrayType):
+            column = F.transform(array_field(v, path), lambda x: _text(x))
+        elif fields == META_ENTRY and f.name == "value":
+            column = F.to_json(F.try_variant_get(v, path, "variant"))
+        else:
+            column = _text(v, path)
+        columns.append(column.alias(f.name))
+    return columns
+
+
+def decode_feed_pages(pages: DataFrame) -> DataFrame:
+    """(page_no, position, the fields of a feed record) for every product object of the usable pages.
+
+    Texts are as sent, with HTML entities left alone; a custom field's value is
+    its JSON text. Delivery details (``status``, ``feed_pos``, ``fetched_at``)
+    are no part of a product object's record.
+    """
+    record = StructType([f for f in PRODUCT_FEED if f.name not in ("status", "feed_pos", "fetched_at")])
+    return raw_products(pages).select("page_no", (F.col("pos") + 1).alias("position"), *_typed(F.col("product"), record))

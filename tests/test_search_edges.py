@@ -6,6 +6,7 @@ wildcards and escapes, facets that drop their own filter, sorting and counts.
 """
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,8 @@ import pytest
 from facetspark.operators import detail as D
 from facetspark.operators import search as S
 from facetspark.operators import sync as Y
-from facetspark.schemas import LINKS, PRODUCTS, TERMS
+from facetspark.operators.replay import slow_filters
+from facetspark.schemas import LINKS, META, PRODUCTS, REQUEST_LOG, TERMS
 
 TERM_ROWS = [
     (1, "Fabrics", None, "category"), (2, "Drapery", 1, "category"), (3, "Night", 2, "category"),
@@ -165,3 +167,59 @@ def test_term_counts(spark):
     assert counts[4] == 0
     assert all(counts[i] == 2 for i in (3, 5, 10, 11, 20, 21))
     assert all(counts[i] == 1 for i in (1, 2, 6, 7, 22, 23, 24, 30, 40, 41))
+
+
+def test_choices_are_marked_exactly_and_in_display_order(table):
+    chosen = S.SearchFilter(colors=("red", "Blue"), collection="Night", brands=("Nobody", "Acme"))
+    assert S.mark_facet_choices(table, chosen).count() == 0
+    rows = S.mark_facet_choices(table, S.SearchFilter(colors=("red",), brands=("Acme",), collection="Night")).orderBy("position").collect()
+    assert [(r.position, r.facet, r.name, r["count"], r.selected) for r in rows] == [
+        (1, "brands", "Acme", 2, True),
+        (2, "collections", "Night", 2, True),
+        (3, "categories", "Drapery", 2, False),
+        (4, "categories", "Fabrics", 1, False),
+        (5, "pa_color", "Blue", 1, False),
+        (6, "pa_color", "Red", 2, False),
+    ]
+
+
+def test_slow_filters_count_the_rarest_condition(spark, table):
+    asked = [
+        {"brands": ["Acme", "ACME ", " "], "search": " Linen"},
+        {"brands": ["acme"], "search": "linen", "page": 3, "sort": "price_asc"},
+        {},
+        {"colors": []},
+        {"categories": ["leather", "Drapery"], "colors": ["red"]},
+        {"collection": "Zen"},
+        {"search": "1_0%"},
+    ]
+    lists = {c: [] for c in ("categories", "brands", "applications", "colors", "compositions", "features")}
+    log = spark.createDataFrame([{"req_id": i, "path": "/products"} | lists | more for i, more in enumerate(asked, 1)], REQUEST_LOG)
+    got = {tuple(map(lambda x: tuple(x) if isinstance(x, list) else x, r)) for r in slow_filters(log, table).collect()}
+    assert got == {
+        (1, ("brand:acme", "search:linen"), 2, 2, 2),
+        (3, (), 2, 6, 1),
+        (5, ("category:drapery", "category:leather", "pa_color:red"), 1, 2, 2),
+        (6, ("collection:zen",), 1, 0, 5),
+        (7, ("search:1_0%",), 1, 2, 2),
+    }
+
+
+def test_exported_page_holds_its_cards_and_envelope(table):
+    docs = {r.position: json.loads(r.doc) for r in S.export_documents(table, S.SearchFilter(colors=("Red",)), "title_asc", 1).collect()}
+    assert [docs[i]["id"] for i in (1, 2)] == [102, 101]
+    assert docs[2]["collections"] == ["Zen", "Alpha"] and docs[2]["categories"] == ["Fabrics", "Drapery", "Night"]
+    assert (docs[0]["total"], docs[0]["total_pages"], docs[0]["has_next"]) == (2, 1, False)
+    assert docs[0]["facets"]["brands"] == [{"name": "Acme", "count": 2}]
+    assert len(docs) == 3
+
+
+def test_deleting_takes_children_links_and_fields_along(spark):
+    products, terms, links = catalog(spark)
+    meta = spark.createDataFrame([(103, 0, "k", "v"), (201, 0, "k", "v"), (104, 0, "k", "v")], META)
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "id long")
+    kept, kept_terms, kept_links, kept_meta = Y.delete_cascade(products, terms, links, meta, ids(103, 999), ids(4, 21))
+    assert {r.id for r in kept.collect()} == {101, 102, 104, 105, 106}
+    assert {r.id: r.parent_id for r in kept_terms.collect()} == {i: None if p == 4 else p for i, _, p, _ in TERM_ROWS if i not in (4, 21)}
+    assert {tuple(r) for r in kept_links.collect()} == {(i, t) for i, *_, ts in PRODUCT_ROWS for t in ts if i not in (103, 201) and t != 21}
+    assert [r.product_id for r in kept_meta.collect()] == [104]
