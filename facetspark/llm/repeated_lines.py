@@ -79,9 +79,10 @@ def _with_cuts(documents: DataFrame) -> DataFrame:
 
 
 def _kept_text() -> Column:
-    lines = _lines(F.col("row.text"))
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut"))
-    return F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n"))
+    """The text without its cut lines. It is split once, however many lines stay."""
+    places = F.array_except(F.sequence(F.lit(0), F.size(_lines(F.col("row.text"))) - 1), F.col("cut"))
+    kept = F.transform(F.array(_lines(F.col("row.text"))), lambda lines: F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n"))
+    return F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(kept[0])
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:

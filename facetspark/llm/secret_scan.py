@@ -10,6 +10,8 @@ the rest of a string with such a piece in it is judged like any other.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,32 +37,46 @@ FILLER = (
     r"(?i)wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|example|sample|dummy|placeholder|changeme|your[-_]|(.)\1{5,}"
     r"|abcdefghi?j?k?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?|0?123456789?0?"
 )
-DIGITS_AND_LETTERS = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"
-MIXED_CASE = r"[a-z].*[A-Z]|[A-Z].*[a-z]"
+#: Long strings are searched in chunks that overlap, so that each window is whole in one of them.
+CHUNK = 100
+#: How much n * log2(n) grows when a character's count n in the window grows by one.
+GROWTH = [(n + 1) * log2(n + 1) - (n * log2(n) if n else 0.0) for n in range(WINDOW)]
+
 
+def _chunks(text: Column) -> Column:
+    """``text`` in pieces of ``CHUNK`` characters, each followed by the first ones of the next piece."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    pairs = F.arrays_zip(pieces.alias("own"), F.slice(pieces, F.lit(2), F.length(text)).alias("next"))
+    return F.transform(pairs, lambda p: F.concat(p["own"], F.coalesce(F.left(p["next"], F.lit(WINDOW - 1)), F.lit(""))))
 
-def highest_entropy(text: Column) -> Column:
-    """The largest Shannon entropy, in bits a character, of any ``WINDOW`` neighbouring characters; 0 for shorter texts."""
 
-    def weight(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
+def _least_sum(text: Column) -> Column:
+    """The smallest sum of n * log2(n) over the character counts n of any window; null for texts shorter than one."""
 
     def step(so_far: Column, i: Column) -> Column:
         kept = F.substr(text, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i - 1, F.lit(WINDOW - 1)))
-        times = lambda char: (F.length(kept) - F.length(F.replace(kept, char, F.lit("")))).cast("double")
-        came, went = times(F.substr(text, i, F.lit(1))), times(F.substr(text, i - WINDOW, F.lit(1)))
-        total = so_far["total"] + weight(came + 1) - weight(came) - F.when(i > WINDOW, weight(went + 1) - weight(went)).otherwise(F.lit(0.0))
-        bits = F.when(i >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(F.lit(0.0))
-        return F.struct(total.alias("total"), F.greatest(so_far["bits"], bits).alias("bits"))
+        growth = lambda char: F.get(F.array(*map(F.lit, GROWTH)), F.length(kept) - F.length(F.replace(kept, char, F.lit(""))))
+        came = so_far["sum"] + growth(F.substr(text, i, F.lit(1)))
+        # The character that leaves the window takes its share along.
+        moved = F.when(i > WINDOW, came - growth(F.substr(text, i - WINDOW, F.lit(1)))).otherwise(came)
+        bound = F.transform(F.array(moved), lambda now: F.struct(now.alias("sum"), F.when(i >= WINDOW, F.least(so_far["least"], now)).alias("least")))
+        return bound[0]
+
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("least"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step)["least"]
+
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("bits"))
-    return F.when(F.length(text) >= WINDOW, F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step)["bits"]).otherwise(F.lit(0.0))
+def reaches_entropy(text: Column, bits: float) -> Column:
+    """Whether any ``WINDOW`` neighbouring characters have a Shannon entropy of ``bits`` a character; stops at the first chunk that does."""
+    most = WINDOW * (log2(WINDOW) - bits)
+    return F.exists(_chunks(text), lambda chunk: F.when(F.length(chunk) >= WINDOW, _least_sum(chunk) <= most).otherwise(False))
 
 
 def _unlike_words(piece: Column) -> Column:
     """Digits among letters, or letters that change case too often for joined words: runs of three small ones make up less than half."""
     rest = F.regexp_replace(piece, "[a-z]{3,}", "")
-    return piece.rlike(DIGITS_AND_LETTERS) | (rest.rlike(MIXED_CASE) & (2 * F.length(rest) > F.length(piece)))
+    mixed_case = rest.rlike("[a-z]") & rest.rlike("[A-Z]")
+    return (piece.rlike("[0-9]") & piece.rlike("[A-Za-z]")) | (mixed_case & (2 * F.length(rest) > F.length(piece)))
 
 
 def _matches(documents: DataFrame, kind: str) -> DataFrame:
@@ -95,11 +111,12 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     docs = staged(documents.select("doc_id", "text").where(F.col("text").rlike(SEPARATED) | F.col("text").rlike(LONG_RUN)), "maybe-secrets")
     hits = _matches(docs, "assign").where(F.length("value") >= LEAST_VALUE)
     hits = hits.unionByName(_matches(docs, "access")).unionByName(_matches(docs, "hex"))
-    bits = F.when(F.col("value").rlike("^[0-9a-f]+$"), F.lit(LEAST_HEX_BITS)).otherwise(F.lit(LEAST_BITS))
-    odd = _matches(docs, "entropy").where(~F.col("value").rlike(UUID)).withColumn("bits", bits)
+    odd = _matches(docs, "entropy").where(~F.col("value").rlike(UUID))
     pieces = F.filter(F.split("value", FILLER, -1), lambda piece: (F.length(piece) >= WINDOW) & _unlike_words(piece))
     odd = odd.withColumn("pieces", pieces).where(F.size("pieces") > 0)
-    odd = odd.where(F.exists("pieces", lambda piece: highest_entropy(piece) >= F.col("bits"))).drop("bits", "pieces")
+    # The limit is a constant in each branch; as a column it would be worked out again for each chunk.
+    is_random = lambda bits: F.exists("pieces", lambda piece: reaches_entropy(piece, bits))
+    odd = odd.where(F.when(F.col("value").rlike("^[0-9a-f]+$"), is_random(LEAST_HEX_BITS)).otherwise(is_random(LEAST_BITS))).drop("pieces")
     return hits.unionByName(odd).drop("value")
 
 

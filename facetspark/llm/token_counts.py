@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,9 +21,35 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetspark.functions.text import WHITE_SPACE
+
 #: How texts are split before bytes are merged to tokens, as the vocabulary expects it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space would exhaust the stack of the splitting pattern.
+LONG_SPACE = re.compile(f"[{re.escape(WHITE_SPACE)}]{{1000,}}")
+
+
+def encoder(vocabulary: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """A function from a text to its tokens.
+
+    ``SPLIT`` takes a run of white space up to its last character as one piece,
+    or all of it at the end of a text. Long runs are cut there beforehand and
+    encoded without the pattern, with the same result.
+    """
+    split = tiktoken.Encoding("split", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+    whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        tokens, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            tokens += split.encode_ordinary(text[at : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+            at = end
+        return tokens + split.encode_ordinary(text[at:])
+
+    return encode
+
 
 def attribute(token_bytes: np.ndarray, part_bytes: np.ndarray) -> np.ndarray:
     """The number of tokens in each part, given the lengths of both in text order; they cover the same bytes."""
@@ -40,7 +67,7 @@ def attribute(token_bytes: np.ndarray, part_bytes: np.ndarray) -> np.ndarray:
 def _count(ranks: Callable[[], dict[bytes, int]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = ranks()
-        encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        encode = encoder(vocabulary)
         sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         sizes[list(vocabulary.values())] = [len(x) for x in vocabulary]
         for batch in batches:
@@ -48,7 +75,7 @@ def _count(ranks: Callable[[], dict[bytes, int]]) -> Callable[[Iterator[pa.Recor
             for parts in batch.column("parts"):
                 texts = pc.fill_null(parts.values, "") if parts.is_valid else pa.array([], pa.string())
                 lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-                tokens = encoding.encode_ordinary("".join(texts.to_pylist()))
+                tokens = encode("".join(texts.to_pylist()))
                 counts.append(attribute(sizes[tokens], lengths) if len(lengths) else lengths)
             columns = [batch.column("doc_id").cast(pa.int64()), pa.array([int(c.sum()) for c in counts], pa.int64()), pa.array(counts, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "part_tokens"])

@@ -1,10 +1,12 @@
 """Every text operator on small rows made up for these tests: nulls, blanks, repeats, clashing columns, empty tables."""
 
+import base64
 import hashlib
 import os
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from facetspark.llm import license_scan, secret_scan, shared_passages
@@ -16,8 +18,9 @@ from facetspark.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from facetspark.llm.quality_rules import drop_low_quality, quality_report
 from facetspark.llm.repeated_lines import drop_repeated_lines
 from facetspark.llm.source_mix import flow, mix_sources, mixed_documents, targets_by_weight
-from facetspark.llm.token_counts import attribute, count_tokens
+from facetspark.llm.token_counts import SPLIT, attribute, count_tokens, encoder
 
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row int, component string, kept string, items int"
 
 
@@ -148,10 +151,34 @@ def test_secrets_beside_harmless_pieces(spark):
     assert got == {0, 1, 2}
 
 
-def test_entropy_equals_a_plain_count(spark):
-    text = "aaaaaaaaaaaaaaaaaaaabcdefghijklmnopqrstuvwxyz0123"
-    plain = max(-sum(w.count(c) / 20 * np.log2(w.count(c) / 20) for c in set(w)) for w in (text[i : i + 20] for i in range(len(text) - 19)))
-    assert spark.range(1).select(secret_scan.highest_entropy(F.lit(text))).first()[0] == pytest.approx(plain)
+@pytest.mark.parametrize("n", [19, 20, 21, 100, 119, 120, 250])
+def test_entropy_equals_a_plain_count(spark, n):
+    text = "".join(np.random.default_rng(n).choice(list("abcdefgh12345"), n))
+    windows = [text[i : i + 20] for i in range(n - 19)]
+    plain = max((-sum(w.count(c) / 20 * np.log2(w.count(c) / 20) for c in set(w)) for w in windows), default=0.0)
+    reached = [secret_scan.reaches_entropy(F.lit(text), float(plain + off)) for off in (-1e-9, 1e-9)]
+    assert spark.range(1).select(*reached).first()[:] == (n >= 20, False)
+
+
+def test_very_long_texts(spark):
+    """Strings, lines and spaces by the hundred thousand, made up for this test."""
+    random = np.random.default_rng(5)
+    image = "".join(random.choice(list("ABCDEFGHabcdefgh0123"), 1_000_000))
+    hidden = "a1" * 500_000 + "hG7kQ2mZx9RtB4vN1sWd"
+    found = secret_scan.find_secrets(table(spark, [(1, image), (2, hidden), (3, "a1" * 500_000)])).where("kind = 'entropy'")
+    assert sorted((r.doc_id, r.end) for r in found.select("doc_id", "end").collect()) == [(1, 1_000_000), (2, 1_000_020)]
+
+    line = "This line stands in many documents."
+    many = "\n".join(f"line {i}" for i in range(200_000))
+    got = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, [(1, f"{line}\n{many}"), (2, line), (3, line)])).collect()}
+    assert got == {1: many, 2: "", 3: line}
+
+
+def test_empty_tables(spark):
+    none = table(spark, [])
+    assert secret_scan.secret_report(none).isEmpty() and license_scan.find_licenses(none).isEmpty()
+    assert format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
+    assert count_tokens(spark.createDataFrame([], "doc_id long, parts array<string>"), VOCABULARY).isEmpty()
 
 
 def test_licenses(spark):
@@ -191,11 +218,21 @@ def test_altered_paragraphs_are_found(spark):
 
 def test_tokens(spark):
     assert attribute(np.array([2, 2, 3]), np.array([3, 0, 4])).tolist() == [2, 0, 1]
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = spark.createDataFrame([(1, ["Hello wor", "ld, é\n", None]), (2, None), (3, [])], "doc_id long, parts array<string>")
-    got = {r.doc_id: r for r in count_tokens(rows, path).collect()}
+    rows = spark.createDataFrame([(1, ["Hello wor", "ld, é\n", None]), (2, None), (3, []), (4, ["a", " " * 5_000_000, "b"])], "doc_id long, parts array<string>")
+    got = {r.doc_id: r for r in count_tokens(rows, VOCABULARY).collect()}
     assert sum(got[1].part_tokens) == got[1].n_tokens > 3 and len(got[1].part_tokens) == 3
     assert got[2].n_tokens == got[3].n_tokens == 0
+    assert got[4].part_tokens[0] == 1 and got[4].n_tokens > 3
+
+
+def test_long_white_space_gives_the_same_tokens():
+    with open(VOCABULARY, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encode = encoder(ranks)
+    for gap in (" " * 5000, "\n" * 1501, "\t \n" * 700, "\u2003" * 1200, "\x1f" * 1100):
+        for text in (f"one{gap}two's{gap}", gap, f"{gap}7", f"a {gap}\n-{gap} b"):
+            assert encode(text) == plain.encode_ordinary(text)
 
 
 def test_chats(spark):
