@@ -216,6 +216,32 @@ def test_altered_paragraphs_are_found(spark):
     assert sorted((r.a, r.b) for r in shared_passages.shared_passages(table(spark, rows)).collect()) == pairs
 
 
+def test_passages_hidden_behind_a_common_phrase(spark):
+    """All texts share 30 words with the first one; two later ones share the 60 around them."""
+    phrase, around = words(50, 30), words(51, 30)
+    rows = [(0, words(52, 40) + phrase + words(53, 40))]
+    rows += [(i, words(60 + i, 40) + phrase + words(90 + i, 40)) for i in range(1, 9)]
+    rows += [(i, words(120 + i, 40) + around[:15] + phrase + around[15:] + words(150 + i, 40)) for i in (10, 11)]
+    got = shared_passages.shared_passages(table(spark, [(i, " ".join(x)) for i, x in rows])).collect()
+    assert [(r.a, r.b) for r in got] == [(10, 11)]
+    span = got[0].spans[0]
+    assert abs(span.start - 40) <= 8 and abs(span.end - 100) <= 8
+
+
+def test_pieces_of_different_paragraphs_are_no_passage(spark):
+    one, two = words(70, 25), words(71, 25)
+    far, close = [*one, *words(72, 500), *two], [*words(73, 30), *one, *two, *words(74, 30)]
+    assert shared_passages.shared_passages(table(spark, [(1, " ".join(far)), (2, " ".join(close))])).isEmpty()
+
+
+def test_repetitive_passages(spark):
+    """A passage that repeats itself, and one that stands twice."""
+    rhyme, passage = words(80, 7) * 10, words(81, 60)
+    rows = [(1, rhyme + words(82, 50)), (2, words(83, 50) + rhyme), (3, passage + words(84, 90) + passage), (4, words(85, 9) + passage)]
+    got = shared_passages.shared_passages(table(spark, [(i, " ".join(x)) for i, x in rows])).collect()
+    assert {(r.a, r.b) for r in got} == {(1, 2), (3, 4)}
+
+
 def test_tokens(spark):
     assert attribute(np.array([2, 2, 3]), np.array([3, 0, 4])).tolist() == [2, 0, 1]
     rows = spark.createDataFrame([(1, ["Hello wor", "ld, é\n", None]), (2, None), (3, []), (4, ["a", " " * 5_000_000, "b"])], "doc_id long, parts array<string>")
