@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetspark.functions import fold
+from facetspark.operators.ordering import with_positions
 from facetspark.sources.pages import array_field, is_object, raw_products, string_field
 
 
@@ -52,8 +53,6 @@ def profile_feed(pages: DataFrame) -> DataFrame:
     Page bodies are parsed once; each product yields its labels of all three
     sections, which one grouped count then totals.
     """
-    from pyspark.sql import Window
-
     p = F.col("product")
     tagged = F.concat(
         F.transform(_field_keys(p), lambda k: F.struct(F.lit("fields").alias("section"), k.alias("label"))),
@@ -66,8 +65,11 @@ def profile_feed(pages: DataFrame) -> DataFrame:
         .groupBy(F.col("x.section").alias("section"), F.col("x.label").alias("label"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    # One window partition per section; each holds one row per distinct label.
-    return report.withColumn("rank", F.row_number().over(Window.partitionBy("section").orderBy("label")).cast("int"))
+    # Custom-field keys have no bound, so no section is ranked in one task.
+    placed = with_positions(report, [F.col("section").asc(), F.col("label").asc()])
+    starts = placed.groupBy("section").agg(F.min("position").alias("start"))
+    rank = (F.col("position") - F.col("start") + 1).cast("int")
+    return placed.join(F.broadcast(starts), "section").select("section", "label", "count", rank.alias("rank"))
 
 
 def _duplicates(df: DataFrame, table: str, rule: str, cols: list[Column], key: Column) -> DataFrame:

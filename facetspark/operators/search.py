@@ -26,9 +26,6 @@ from facetspark.operators.ordering import with_positions
 
 PAGE_SIZE = 30
 
-# Pages ending beyond this many rows are cut from distributed positions
-# instead of a top-k, whose buffers grow with the offset.
-
 # Term types that are filtered with AND and counted as attribute facets, with
 # the request field that carries their chosen names.
 ATTRIBUTE_TYPES = ("brand", "pa_application", "pa_color", "pa_composition", "pa_features")

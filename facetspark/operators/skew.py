@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
+def salt_count(df: DataFrame) -> int:
+    """Tasks to spread a key over: an eighth of the shuffle partitions, so that a key with an eighth of all rows fills average tasks."""
+    return max(SALTS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+
+
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, spread_by: str, condition: Column | None = None) -> DataFrame:
     """Every row of ``big`` with the columns of its row in ``lookup`` (unique on ``key``), or nulls.
 
     ``condition`` may add a predicate over columns that only one side has.
     ``spread_by`` is a column of ``big`` that varies within a key.
     """
-    b = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")).alias("_b")
-    lk = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).alias("_l")
+    salts = salt_count(big)
+    b = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")).alias("_b")
+    lk = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).alias("_l")
     match = (F.col(f"_b.{key}") == F.col(f"_l.{key}")) & (F.col("_b._salt") == F.col("_l._salt"))
     if condition is not None:
         match = match & condition
@@ -30,7 +36,7 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, spread_by: str, con
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: str,
-                how: str = "inner", salts: int = SALTS) -> DataFrame:
+                how: str = "inner", salts: int | None = None) -> DataFrame:
     """Join where one value of ``on`` may carry a large share of ``big``.
 
     Rows of ``big`` get a salt from the hash of ``spread_by`` (a column that
@@ -38,6 +44,7 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: str,
     salt, so each key's rows spread over ``salts`` tasks. ``how`` is 'inner'
     or 'left'.
     """
+    salts = salts or salt_count(big)
     salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))
     b = big.withColumn("_salt", salt.cast("int"))
     s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -105,7 +105,7 @@ SELECT id, coalesce(name, '') AS name, coalesce(slug, '') AS slug, coalesce(sku,
   list_transform(coalesce(categories, []), lambda t: {'id': t.id, 'name': coalesce(t.name, ''), 'slug': coalesce(t.slug, '')}) AS categories,
   list_transform(coalesce(tags, []), lambda t: {'id': t.id, 'name': coalesce(t.name, ''), 'slug': coalesce(t.slug, '')}) AS tags,
   list_transform(coalesce(brands, []), lambda t: {'id': t.id, 'name': coalesce(t.name, ''), 'slug': coalesce(t.slug, '')}) AS brands,
-  list_transform(coalesce(images, []), lambda i: {'src': coalesce(i.src, '')}) AS images,
+  list_transform(coalesce(images, []), lambda i: {'src': i.src}) AS images,
   list_transform(coalesce(attributes, []), lambda a: {'id': a.id, 'name': coalesce(a.name, ''), 'slug': coalesce(a.slug, ''),
      'options': list_transform(coalesce(a.options, []), lambda o: coalesce(o, ''))}) AS attributes,
   list_transform(coalesce(meta_data, []), lambda m: {'key': coalesce(m.key, ''), 'value': m.value}) AS meta_data,

@@ -54,7 +54,7 @@ def sync_snapshot(
     categories = feeds.read_category_feed(category_feed)
     tree = Y.upsert_category_tree(stored.terms, categories, I.resolve_parents(categories))
     tree = _write(tree, f"{staged}/category_tree")
-    occurrences = I.extract_terms(product_feed)
+    occurrences = _write(I.extract_terms(product_feed), f"{staged}/term_occurrences")
     deduped = I.dedupe_terms(occurrences)
     merged_terms = _write(Y.upsert_terms(tree, deduped, I.assign_term_ids(deduped, tree)), f"{staged}/terms")
 

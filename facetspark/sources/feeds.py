@@ -46,8 +46,8 @@ def _terms(name: str) -> Column:
 def read_product_feed(feed: DataFrame) -> DataFrame:
     """Published records with missing values filled: '' for text, 0 for parent, [] for lists.
 
-    Inside lists, null names, slugs, keys and options become ''. A custom
-    field's value stays null when it is absent. Repeats are all kept.
+    Inside lists, null names, slugs, keys and options become ''. An image's
+    ``src`` and a custom field's value stay null when they are absent. Repeats are all kept.
     """
     return published(feed).select(
         "id",
@@ -56,7 +56,7 @@ def read_product_feed(feed: DataFrame) -> DataFrame:
         _terms("categories"),
         _terms("tags"),
         _terms("brands"),
-        F.transform(_or_empty("images"), lambda i: F.struct(_blank(i["src"]).alias("src"))).alias("images"),
+        F.transform(_or_empty("images"), lambda i: F.struct(i["src"].alias("src"))).alias("images"),
         F.transform(
             _or_empty("attributes"),
             lambda a: F.struct(
@@ -117,7 +117,8 @@ def read_variation_feed(variations: DataFrame, feed: DataFrame) -> DataFrame:
     Rows naming other parents are left out; a parent without variations (a
     failed fetch) simply gives no rows.
     """
-    parents = latest_records(feed).where(F.col("type") == "variable").select(F.col("id").alias("parent_id"))
+    types = feed.select("id", "status", "type", "feed_pos")
+    parents = latest_records(types).where(F.col("type") == "variable").select(F.col("id").alias("parent_id"))
     return variations.join(parents, "parent_id", "left_semi").select(*[f.name for f in VARIATION_FEED.fields])
 
 
