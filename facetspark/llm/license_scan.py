@@ -28,13 +28,23 @@ SHINGLE = 5
 
 _GNU = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version {} of the License"
 _WARRANTY = 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS'
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_SOURCE = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+_BSD_BINARY = "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+_BSD_WARRANTY = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
 _CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
 #: Public licence notices, and the titles or first sentences of full texts, by SPDX identifier.
+#: The BSD licences begin alike, so their conditions are given whole; the first sentence alone is just "BSD".
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", f"{_BSD}: {_BSD_SOURCE} {_BSD_BINARY} {_BSD_WARRANTY}"),
+    ("BSD-2-Clause", f"{_BSD}: 1. {_BSD_SOURCE} 2. {_BSD_BINARY} {_BSD_WARRANTY}"),
+    ("BSD-3-Clause", f"{_BSD}: {_BSD_SOURCE} {_BSD_BINARY} {_BSD_NAMES} {_BSD_WARRANTY}"),
+    ("BSD-3-Clause", f"{_BSD}: 1. {_BSD_SOURCE} 2. {_BSD_BINARY} 3. {_BSD_NAMES} {_BSD_WARRANTY}"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
@@ -76,9 +86,9 @@ def _version(notice: str) -> str | None:
 
 
 def _apart(hits: list[dict]) -> list[dict]:
-    """The best of the hits that overlap, whatever their templates; the longer one of equals."""
+    """Of the hits that overlap, the one that explains most of the text; of equals, the one whose template fits best."""
     out: list[dict] = []
-    for hit in sorted(hits, key=lambda h: (-h["contained"], -h["words"], h["word"], h["license"])):
+    for hit in sorted(hits, key=lambda h: (-round(h["contained"] * (h["words"] - SHINGLE + 1)), -h["contained"], h["word"], h["license"])):
         at = bisect_left(out, hit["word"], key=lambda h: h["word"])
         if (at == 0 or out[at - 1]["word"] + out[at - 1]["words"] <= hit["word"]) and (at == len(out) or hit["word"] + hit["words"] <= out[at]["word"]):
             out.insert(at, hit)
@@ -136,7 +146,7 @@ def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     A notice has its ``license``, the number of the ``word`` where it starts,
     its length in ``words`` and the share of the template that it contains.
     Templates need five words or more. Places don't overlap: the template that
-    fits best wins, and its version number must stand there too.
+    shares most shingles wins, and its version number must stand there too.
     Null and empty texts have no notices. Other columns are ignored.
     """
     return documents.select("doc_id", "text").mapInArrow(_scan(notices), "doc_id long, notices array<struct<license: string, word: long, words: long, contained: double>>")

@@ -184,7 +184,24 @@ def test_empty_tables(spark):
 def test_licenses(spark):
     text = " ".join(words(10, 40)) + ".\nReleased under the MIT License.\n" + license_scan.NOTICES[2][1].replace("Redistribution", "Copying")
     got = {r.doc_id: [n.license for n in r.notices] for r in license_scan.find_licenses(table(spark, [(1, text), (2, None), (3, "MIT")])).collect()}
-    assert got == {1: ["MIT", "BSD-3-Clause"], 2: [], 3: []}
+    assert got == {1: ["MIT", "BSD"], 2: [], 3: []}
+
+
+def test_licenses_that_begin_alike(spark):
+    """The two texts of the BSD family, numbered, with bullets, and with a word changed."""
+    start = "Copyright (c) 2020, A. N. Author\n\nRedistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+    conditions = [
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n",
+    ]
+    end = '\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY ARE DISCLAIMED.'
+    rows = []
+    for n in (2, 3):
+        numbered = start + "".join(f"{k}. {c}" for k, c in enumerate(conditions[:n], 1)) + end
+        rows += [(10 * n, numbered), (10 * n + 1, start + "".join(f"* {c}" for c in conditions[:n]) + end), (10 * n + 2, numbered.replace("documentation", "manual"))]
+    got = {r.doc_id: [x.license for x in r.notices] for r in license_scan.find_licenses(table(spark, rows)).collect()}
+    assert got == {i: [f"BSD-{i // 10}-Clause"] for i, _ in rows}
 
 
 def test_licenses_by_version_and_one_after_the_other(spark):
