@@ -48,10 +48,9 @@ def window_minima(elements: np.ndarray, size: int, slot: int) -> np.ndarray:
     return np.minimum(low[: len(elements) - size + 1], low[size - span :])
 
 
-def smallest_elements(elements: np.ndarray, size: int, slot: int) -> np.ndarray:
-    """The elements to which the values of ``window_minima`` belong, one for each row of windows with the same."""
-    low = window_minima(elements, size, slot)
-    return unmix(low[np.flatnonzero(np.diff(low, prepend=~low[:1]))]) ^ mix(np.full(1, slot + 1, np.uint64))
+def element_of(minima: np.ndarray, slot: int) -> np.ndarray:
+    """The elements to which values of ``window_minima`` belong."""
+    return unmix(minima) ^ mix(np.full(1, slot + 1, np.uint64))
 
 
 def bands(signatures: np.ndarray, rows: int) -> np.ndarray:

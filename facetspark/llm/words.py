@@ -106,6 +106,11 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def grams_of_two(runs: np.ndarray, apart: int) -> np.ndarray:
+    """A hash of each two hashes that stand so far ``apart``."""
+    return mix(runs[: len(runs) - apart] * np.uint64(_BASE) + runs[apart:])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values, sorted."""
     values = np.sort(values)
