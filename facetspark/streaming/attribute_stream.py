@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from facetspark.operators.accounts import session_accounts
 from facetspark.schemas import REQUEST_LOG
+from facetspark.streaming.files import file_stream
 
 SALTS = 16
 
@@ -39,10 +40,8 @@ def start_attribution(spark: SparkSession, requests_dir: str, sessions: DataFram
                       out: str, checkpoint: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream over Parquet files in ``requests_dir``; processes what is there, then stops."""
-    reader = spark.readStream.schema(REQUEST_LOG).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    attributed = attribution_stream(reader.parquet(requests_dir), sessions, accounts)
+    requests = file_stream(spark, requests_dir, file_glob, REQUEST_LOG, max_files_per_trigger)
+    attributed = attribution_stream(requests, sessions, accounts)
     return (
         attributed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from facetspark.schemas import PRODUCT_FEED
+from facetspark.streaming.files import file_stream
 from facetspark.sources.catalog import Catalog
 
 
@@ -86,11 +87,8 @@ def start_sync(spark: SparkSession, feed_dir: str, variation_feed: DataFrame, ca
         sync_snapshot(batch, variation_feed, category_feed, current_snapshot(spark, root, base), run_ts, out)
         _commit(spark, root, batch_id, out)
 
-    reader = spark.readStream.schema(PRODUCT_FEED).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        reader.parquet(feed_dir)
+        file_stream(spark, feed_dir, file_glob, PRODUCT_FEED, max_files_per_trigger)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from facetspark.operators import accounts as A
 from facetspark.operators import replay as R
 from facetspark.operators import search as S
+from facetspark.plans.accounts import run_attribute_requests
+from facetspark.plans.streams import run_attribute_requests_stream
 from facetspark.plans.sync import sync_snapshot
 from facetspark.sources.catalog import read_table, scan_catalog
 from facetspark.sources.rest import FetchError, RecordedTransport, fetch_page, read_rest_pages
@@ -58,6 +60,14 @@ def test_attribution_stream_equals_batch_across_restart(spark, tmp_path):
     assert streamed == batch
 
 
+def test_attribution_stream_reads_a_table_of_several_files(spark, tmp_path):
+    base = data_dir(BASE)
+    for name, files in (("request_log", 3), ("login_sessions", 1), ("staff_accounts", 1)):
+        read_table(spark, base, name).repartition(files).write.parquet(str(tmp_path / f"{name}.parquet"))
+    streamed = sorted(run_attribute_requests_stream(spark, str(tmp_path)).collect())
+    assert streamed and streamed == sorted(run_attribute_requests(spark, base).collect())
+
+
 def test_sync_stream_equals_batch_applied_in_order(spark, tmp_path):
     base = data_dir(BASE)
     feed = read_table(spark, base, "product_feed")
