@@ -1,17 +1,19 @@
 """Passages of 50 words or more that several documents share.
 
 A paragraph here is any 50 words in a row, so a passage is found wherever it
-stands. For each of nine hash functions a paragraph is known by the five-word
-shingle with the smallest value. Neighbouring paragraphs mostly have the same
-one, so a document has few different keys, and alike paragraphs have one in
-common.
-
-Documents with a common key are not compared with each other but with the
-smallest ``doc_id`` among them. Often they share a whole passage with it. Where
-they have no more than a phrase in common with it, two of them may still share
-a passage around that phrase. So in a second step these documents are
-known by all of their 50 words around it, and those with the same ones are
-compared. A passage that is the same word by word is thus never lost.
+stands. Two paragraphs are alike when 6/7 of their five-word shingles are
+shared. At most one change fits in between then, so alike paragraphs have 24
+words in a row in common. Of every 24 words in a row, the run of 16 with the
+smallest hash is a key. Documents with alike paragraphs thus always have a key
+in common, and neighbouring words mostly have the same one.
+
+First, documents with a common key are compared with the smallest ``doc_id``
+among them. Often they share a whole passage with it. Where two of them share
+one that the first lacks, it has a shingle that the first lacks too. So in a
+second step, documents are compared with each other if they have such a shingle
+in common and one at least has words left there that are in no passage yet.
+Equal texts count as one. No passage is thus lost, and copies are not compared
+pair by pair.
 """
 
 from __future__ import annotations
@@ -24,70 +26,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetspark.llm.components import connected_components
-from facetspark.llm.minhash import element_of, window_minima
+from facetspark.llm.minhash import window_minima
 from facetspark.llm.staging import staged
-from facetspark.llm.words import distinct, grams, grams_of_two, slices, split_words, text_bytes
+from facetspark.llm.words import grams, slices, split_words, text_bytes
 
 PARAGRAPH = 50
 SHINGLE = 5
-#: Two documents are compared if they have two keys in common. Paragraphs that are 75% alike have fewer once in 9,000 cases.
-BANDS, LEAST_COMMON = 9, 2
+#: Words in a row that alike paragraphs have in common at least: of 46 shingles 40 are shared, in two runs at most.
+COMMON = 24
+#: Words of a key.
+KEY = 16
 #: Matches belong together when their places in the two texts drift apart by no more than this.
 DRIFT = 12
 _RUN = PARAGRAPH - SHINGLE + 1
 _Batches = Iterator[pa.RecordBatch]
 
 
-def _keyed(keys: list[np.ndarray], doc_ids: pa.Array) -> pa.RecordBatch:
-    """A row for each key of each document."""
-    rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), doc_ids.take(pa.array(rows))], ["key", "doc_id"])
-
-
-def _paragraph_keys(batches: _Batches) -> _Batches:
+def _keys(batches: _Batches) -> _Batches:
     for batch in slices(batches):
         found = split_words(*text_bytes(batch.column("text")))
-        # All texts are one row of words here; paragraphs that reach from one text into the next are left out.
-        n = np.maximum(np.diff(found.first) - PARAGRAPH + 1, 0)
+        # All texts are one row of words here; runs that reach from one text into the next are left out.
+        sizes = np.diff(found.first)
+        n = np.where(sizes < PARAGRAPH, 0, sizes - COMMON + 1)
         owner = np.repeat(np.arange(len(n)), n)
         at = np.arange(len(owner)) + np.repeat(found.first[:-1] - np.cumsum(n) + n, n)
-        shingles, new_text = grams(found.hashes, SHINGLE), np.diff(owner, prepend=-1) > 0
-        keys, owners = [], []
-        for band in range(BANDS):
-            low = window_minima(shingles, _RUN, band)[at]
-            new = np.flatnonzero(new_text | (np.diff(low, prepend=low[:1]) != 0))
-            keys.append(element_of(low[new], band))
-            owners.append(owner[new])
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order = np.lexsort((keys, owners))
-        keys, owners = keys[order], owners[order]
-        once = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))[: len(keys)]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[once].view(np.int64)), batch.column("doc_id").take(pa.array(owners[once]))], ["key", "doc_id"])
-
-
-def _paragraph_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash of each ``PARAGRAPH`` words in a row, from those of its first and its last 32."""
-    if len(words) < PARAGRAPH:
-        return words[:0]
-    runs, span = words, 1
-    while 2 * span <= PARAGRAPH:
-        runs, span = grams_of_two(runs, span), 2 * span
-    return grams_of_two(runs, PARAGRAPH - span)
-
-
-def _whole_paragraphs(batches: _Batches) -> _Batches:
-    """Hashes of all paragraphs that hold one of the document's ``open`` shingles."""
-    for batch in slices(batches):
-        found = split_words(*text_bytes(batch.column("text")))
-        keys = []
-        for i in range(batch.num_rows):
-            paragraphs = _paragraph_hashes(found.of(i))
-            at = np.flatnonzero(np.isin(grams(found.of(i), SHINGLE), batch.column("open")[i].values.to_numpy().view(np.uint64)))
-            edges = np.zeros(len(found.of(i)) + 1, np.int64)
-            np.add.at(edges, np.maximum(at - _RUN + 1, 0), 1)
-            np.add.at(edges, at + 1, -1)
-            keys.append(distinct(paragraphs[np.cumsum(edges)[: len(paragraphs)] > 0]))
-        yield _keyed(keys, batch.column("doc_id"))
+        low = window_minima(grams(found.hashes, KEY), COMMON - KEY + 1, 0)[at]
+        new = np.flatnonzero((np.diff(owner, prepend=-1) > 0) | (np.diff(low, prepend=low[:1]) != 0))
+        yield pa.RecordBatch.from_arrays([pa.array(low[new].view(np.int64)), batch.column("doc_id").take(pa.array(owner[new]))], ["key", "doc_id"])
 
 
 class Ranked:
@@ -153,34 +118,59 @@ def shared_words(own: np.ndarray, others: Ranked) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def _near(marks: np.ndarray, before: int, after: int) -> np.ndarray:
+    """Whether a mark stands at most so far before or after each place."""
+    sums, at = np.concatenate([[0], np.cumsum(marks)]), np.arange(len(marks))
+    return sums[np.minimum(at + after + 1, len(marks))] > sums[np.maximum(at - before, 0)]
+
+
 def _compare(batches: _Batches) -> _Batches:
-    """The passages of each pair, and the keys of ``b`` that stand in none of them."""
+    """The passages of each pair, and the shingles of ``b`` that ``a`` lacks, in paragraphs with one that it has.
+
+    Shingles are ``open`` where such a paragraph has words outside the passages.
+    """
     for batch in slices(batches, "text_b"):
         firsts = batch.column("text_a").dictionary_encode()
         a, b = (split_words(*text_bytes(x)) for x in (firsts.dictionary, batch.column("text_b")))
         known = [Ranked(grams(a.of(i), SHINGLE)) for i in range(len(firsts.dictionary))]
-        spans, left = [], []
+        spans, left, is_open = [], [], []
         for i, first in enumerate(firsts.indices.to_pylist()):
             shingles = grams(b.of(i), SHINGLE)
             shared = shared_words(shingles, known[first])
             marks = np.diff(shared.astype(np.int8), prepend=0, append=0)
             spans.append([{"start": int(s), "end": int(e)} for s, e in zip(np.flatnonzero(marks == 1), np.flatnonzero(marks == -1), strict=True)])
-            keys = batch.column("keys")[i].values.to_numpy()
-            left.append(keys[np.isin(keys.view(np.uint64), shingles[~shared[: len(shingles)]])])
+            had = known[first].first_places(shingles)[0] >= 0
+            lacks = np.flatnonzero(~had & _near(had, _RUN - 1, _RUN - 1))
+            left.append(shingles[lacks].view(np.int64))
+            is_open.append(_near(~shared, _RUN - 1, PARAGRAPH - 1)[lacks])
+        ends = np.cumsum([0, *map(len, left)]).astype(np.int32)
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(is_open))], ["key", "open"])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(spans, kind), pa.array(left, pa.list_(pa.int64()))], ["a", "b", "spans", "left"])
+        yield pa.RecordBatch.from_arrays([*map(batch.column, ("a", "b", "copy")), pa.array(spans, kind), pa.ListArray.from_arrays(ends, rows)], ["a", "b", "copy", "spans", "left"])
 
 
 def _with_first(rows: DataFrame) -> DataFrame:
-    """``a``, ``b``, ``keys``: each document with the smallest ``doc_id`` that has one of its keys.
+    """``a``, ``b``: each document with the smallest ``doc_id`` that has one of its keys.
 
     The rows are dealt out by key once, for the aggregate and for the join. A
-    document has a key only once and many of them, so no key has a large share.
+    document has many keys, so none has a large share.
     """
-    dealt = rows.where("key is not null and doc_id is not null").repartition("key")
+    dealt = rows.repartition("key")
     first = dealt.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a != last").drop("last")
-    met = dealt.join(first, "key").where("doc_id != a")
-    return met.groupBy("a", F.col("doc_id").alias("b")).agg(F.collect_set("key").alias("keys"))
+    return dealt.join(first, "key").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
+
+
+def _with_each_other(found: DataFrame) -> DataFrame:
+    """``a``, ``b``: documents that have a shingle in common that their first one lacks, where one of them is open."""
+    firsts = found.groupBy("a", "copy").agg(F.min("b").alias("first"))
+    known = found.join(firsts, ["a", "copy"])
+    copies = known.where((F.col("b") != F.col("first")) & F.exists("left", lambda x: x["open"])).select("first", "b")
+    rows = known.where("b = first").select("a", "b", F.inline("left")).repartition("a", "key")
+    several = rows.groupBy("a", "key").agg(F.min("b").alias("low"), F.max("b").alias("high"), F.max("open").alias("any_open")).where("low != high and any_open")
+    rows = rows.join(several.select("a", "key"), ["a", "key"])
+    others = rows.select("a", "key", F.col("b").alias("other"), F.col("open").alias("other_open"))
+    met = rows.join(others, ["a", "key"]).where("b < other and (open or other_open)").select("b", "other")
+    return copies.union(met).toDF("a", "b").distinct()
 
 
 def shared_passages(documents: DataFrame) -> DataFrame:
@@ -192,23 +182,19 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     count as one document.
     """
     docs = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    pairs = staged(_with_first(docs.mapInArrow(_paragraph_keys, "key long, doc_id long")), "pairs")
+    pairs = staged(_with_first(docs.mapInArrow(_keys, "key long, doc_id long")), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = staged(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "keys", "text_a", "text_b")
-        return staged(both.mapInArrow(_compare, "a long, b long, spans array<struct<start: long, end: long>>, left array<long>"), "passages")
-
-    close = F.size("keys") >= LEAST_COMMON
-    found = compared(pairs.where(close))
-    left = found.select("b", "left").union(pairs.where(~close).select("b", "keys")).select(F.explode("left").alias("key"), F.col("b").alias("doc_id"))
-    several = left.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a != z").select("key")
-    opened = left.join(several.hint("rebalance"), "key").groupBy("doc_id").agg(F.collect_set("key").alias("open"))
-    whole = texts.join(opened, "doc_id").mapInArrow(_whole_paragraphs, "key long, doc_id long")
-    more = compared(_with_first(whole).join(found.select("a", "b"), ["a", "b"], "left_anti"))
-    return found.unionByName(more).where(F.size("spans") > 0).select("a", "b", "spans")
+        both = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", F.xxhash64("text_b").alias("copy"), "text_a", "text_b")
+        return both.mapInArrow(_compare, "a long, b long, copy long, spans array<struct<start: long, end: long>>, left array<struct<key: long, open: boolean>>")
+
+    found = staged(compared(pairs), "passages")
+    others = staged(_with_each_other(found).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    more = staged(compared(others).select("a", "b", "spans"), "passages")
+    return found.select("a", "b", "spans").union(more).where(F.size("spans") > 0)
 
 
 def passage_report(documents: DataFrame) -> DataFrame:

@@ -245,6 +245,15 @@ def test_passages_hidden_behind_a_common_phrase(spark):
     assert abs(span.start - 40) <= 8 and abs(span.end - 100) <= 8
 
 
+def test_altered_passages_hidden_behind_common_phrases(spark):
+    """Two altered copies of a passage; each of its keys also stands in an earlier text that has only a part of it."""
+    passage = words(160, 60)
+    rows = [(i, words(170 + i, 40) + passage[at : at + 28] + words(180 + i, 40)) for i, at in enumerate(range(0, 36, 4))]
+    rows += [(20, words(190, 40) + passage + words(191, 40)), (21, words(192, 40) + [*passage[:30], "changed", *passage[31:]] + words(193, 40))]
+    got = shared_passages.shared_passages(table(spark, [(i, " ".join(x)) for i, x in rows])).collect()
+    assert [(r.a, r.b) for r in got] == [(20, 21)]
+
+
 def test_pieces_of_different_paragraphs_are_no_passage(spark):
     one, two = words(70, 25), words(71, 25)
     far, close = [*one, *words(72, 500), *two], [*words(73, 30), *one, *two, *words(74, 30)]
